@@ -1,0 +1,116 @@
+"""Distributed NTILE over a whole table.
+
+``ntile(k) OVER (ORDER BY ...)`` without a partition forces every row into one
+task (``Exchange SinglePartition``). :func:`ntile` computes the same groups on
+all executors:
+
+1. Every sort key is normalised to ascending, null-free columns (a null-order flag
+   plus the value, negated for descending order) followed by the tie-break column,
+   so the composite key is a total order.
+2. The row count ``n`` fixes the number of range buckets ``B`` (about
+   ``rows_per_bucket`` rows each). ``B - 1`` bucket bounds are taken from a small
+   seeded sample and become literals, so a row's bucket is a pure function of the
+   row: recomputing a lost partition gives the same bucket.
+3. Bucket sizes (``B`` rows) are prefix-summed into offsets and broadcast back;
+   ``rank = offset + row_number()`` inside the bucket.
+4. ``tile = f(rank, n, k)`` with groups in order, sizes differing by at most one,
+   larger groups first (the SQL NTILE rule).
+
+Heavy ties on the sort value do not concentrate in one bucket, because the
+tie-break column is part of the bounds.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class SortKey:
+    column: str
+    descending: bool = False
+    nulls_first: bool = True
+
+
+def _normalised(keys: list[SortKey], tie: str) -> list[Column]:
+    cols: list[Column] = []
+    for k in keys:
+        c = F.col(k.column)
+        null_rank = F.when(c.isNull(), 0 if k.nulls_first else 1).otherwise(1 if k.nulls_first else 0)
+        value = F.coalesce((-c if k.descending else c).cast("double"), F.lit(0.0))
+        cols += [null_rank.cast("int"), value]
+    cols.append(F.col(tie))
+    return cols
+
+
+def _bucket_expr(key: Column, bounds: list[tuple], types: list[str], lo: int, hi: int) -> Column:
+    """Bucket index in [lo, hi] by binary search over sorted bound tuples."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    bound = F.struct(*[F.lit(v).cast(t).alias(f"_k{i}") for i, (v, t) in enumerate(zip(bounds[mid - 1], types))])
+    return F.when(key < bound, _bucket_expr(key, bounds, types, lo, mid - 1)).otherwise(
+        _bucket_expr(key, bounds, types, mid, hi)
+    )
+
+
+def tile_of(rank: Column, n: int, k: int) -> Column:
+    """Group number of a 1-based rank among n rows split into k groups."""
+    base, rem = divmod(n, k)
+    if base == 0:
+        return rank.cast("int")
+    cut = rem * (base + 1)
+    return F.when(rank <= cut, F.floor((rank - 1) / (base + 1)) + 1).otherwise(
+        F.floor((rank - 1 - cut) / base) + 1 + rem
+    ).cast("int")
+
+
+def ntile(
+    df: DataFrame,
+    k: int,
+    keys: list[SortKey],
+    tie: str,
+    out: str,
+    rows_per_bucket: int = 2_000_000,
+    sample_per_bucket: int = 64,
+    seed: int = 17,
+) -> DataFrame:
+    """Add column ``out`` = NTILE(k) over the whole frame ordered by ``keys`` then ``tie``.
+
+    Runs two small jobs up front (the row count and, for large frames, a bounded
+    sample for the bucket bounds); the result is a lazy DataFrame.
+    """
+    norm = _normalised(keys, tie)
+    names = [f"_k{i}" for i in range(len(norm))]
+    keyed = df.select("*", *[c.alias(n) for c, n in zip(norm, names)])
+    key = F.struct(*[F.col(n) for n in names])
+    n = keyed.count()
+    if n == 0:
+        return df.withColumn(out, F.lit(None).cast("int"))
+    buckets = max(1, -(-n // rows_per_bucket))
+    if buckets == 1:
+        bucketed = keyed.withColumn("_b", F.lit(0))
+    else:
+        fraction = min(1.0, sample_per_bucket * buckets / n)
+        sample = sorted(
+            tuple(r) for r in keyed.sample(fraction=fraction, seed=seed).select(*names).collect()
+        )
+        step = len(sample) / buckets
+        bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+        types = [keyed.schema[n].dataType.simpleString() for n in names]
+        bucketed = keyed.withColumn("_b", _bucket_expr(key, bounds, types, 0, len(bounds)))
+    sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_b",
+        (F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
+    ).fillna(0, subset=["_off"])
+    # offsets has one row per bucket, so broadcasting it is bounded by the bucket count
+    within = Window.partitionBy("_b").orderBy(*[F.col(n) for n in names])
+    ranked = (
+        bucketed.join(F.broadcast(offsets), "_b", "inner")
+        .withColumn("_rank", F.col("_off") + F.row_number().over(within))
+    )
+    return ranked.withColumn(out, tile_of(F.col("_rank"), n, k)).drop(*names, "_b", "_off", "_rank")
