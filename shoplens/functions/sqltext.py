@@ -1,0 +1,36 @@
+"""Text builders for the DuckDB reference SQL kept beside each report.
+
+The reference SQL states each report a second time, independently of the
+DataFrame code, over the raw tables registered as views under their names.
+Money is summed as DECIMAL(18,2); doubles are rounded half away from zero on
+their decimal form, as the reports do.
+"""
+
+from __future__ import annotations
+
+
+def r(expr: str, digits: int) -> str:
+    """Round a numeric expression half away from zero, giving a DOUBLE."""
+    return f"CAST(round(CAST(({expr}) AS DECIMAL(38,10)), {digits}) AS DOUBLE)"
+
+
+def pct(num: str, den: str, digits: int | None = None) -> str:
+    """100 x num / den as a DOUBLE, null when den is 0."""
+    value = f"(100.0::DOUBLE * ({num}) / NULLIF(({den}), 0))"
+    return value if digits is None else r(value, digits)
+
+
+def div(num: str, den: str) -> str:
+    return f"(CAST(({num}) AS DOUBLE) / NULLIF(({den}), 0))"
+
+
+def money(expr: str) -> str:
+    return f"CAST(({expr}) AS DECIMAL(18,2))"
+
+
+def month_diff(later: str, earlier: str) -> str:
+    return (f"CAST((year({later}) - year({earlier})) * 12 + month({later}) - month({earlier}) AS INTEGER)")
+
+
+def month_start(expr: str) -> str:
+    return f"CAST(date_trunc('month', {expr}) AS DATE)"

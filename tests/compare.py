@@ -1,0 +1,55 @@
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+TABLES = ["customers", "products", "shop_orders", "order_items", "web_events"]
+
+
+def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return ("nan",)
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def assert_same_rows(spark_df, folder: str, sql: str, rel_tol: float = 1e-9) -> int:
+    """Same column names and the same multiset of rows (floats within tolerance)."""
+    cols, expected = duckdb_rows(folder, sql)
+    assert spark_df.columns == cols, f"columns {spark_df.columns} != {cols}"
+    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
+    got.sort(key=_key)
+    exp.sort(key=_key)
+    for g, e in zip(got, exp):
+        for a, b, c in zip(g, e, cols):
+            if isinstance(a, float) and isinstance(b, float):
+                assert math.isclose(a, b, rel_tol=rel_tol, abs_tol=1e-6), f"{c}: {a} != {b} in {g} vs {e}"
+            else:
+                assert a == b, f"{c}: {a!r} != {b!r} in {g} vs {e}"
+    return len(got)

@@ -1,0 +1,68 @@
+"""Every report equals its DuckDB reference SQL on the sf0.01 tables and on the
+small copy with nulls, repeated rows and repeated keys."""
+
+import pytest
+
+from shoplens import Shop
+from shoplens.operators import channel, cohort, funnel, kpi, product, profile, quality, rfm, views
+
+from compare import assert_same_rows
+from conftest import data_dir
+
+CASES = {
+    "v_orders": (views.v_orders, views.V_ORDERS_SQL),
+    "v_completed_orders": (views.v_completed_orders, views.V_COMPLETED_ORDERS_SQL),
+    "v_customer_summary": (views.v_customer_summary, views.V_CUSTOMER_SUMMARY_SQL),
+    "v_events": (views.v_events, views.V_EVENTS_SQL),
+    "row_counts": (quality.row_counts, quality.ROW_COUNTS_SQL),
+    "orphan_and_null_checks": (quality.orphan_and_null_checks, quality.ORPHAN_AND_NULL_CHECKS_SQL),
+    "test_account_impact": (quality.test_account_impact, quality.TEST_ACCOUNT_IMPACT_SQL),
+    "duplicate_events": (quality.duplicate_events, quality.DUPLICATE_EVENTS_SQL),
+    "duplicate_event_groups": (quality.duplicate_event_groups, quality.DUPLICATE_EVENT_GROUPS_SQL),
+    "dq_pk_unique": (quality.dq_pk_unique, quality.DQ_PK_UNIQUE_SQL),
+    "dq_not_null": (quality.dq_not_null, quality.DQ_NOT_NULL_SQL),
+    "dq_fk": (quality.dq_fk, quality.DQ_FK_SQL),
+    "dq_domain": (quality.dq_domain, quality.DQ_DOMAIN_SQL),
+    "monthly_kpis": (kpi.monthly_kpis, kpi.MONTHLY_KPIS_SQL),
+    "yearly_kpis": (kpi.yearly_kpis, kpi.YEARLY_KPIS_SQL),
+    "order_status_mix": (kpi.order_status_mix, kpi.ORDER_STATUS_MIX_SQL),
+    "region_monthly_kpis": (kpi.region_monthly_kpis, kpi.REGION_MONTHLY_KPIS_SQL),
+    "cohort_retention": (cohort.cohort_retention, cohort.COHORT_RETENTION_SQL),
+    "cohort_retention_by_channel": (cohort.cohort_retention_by_channel, cohort.COHORT_RETENTION_BY_CHANNEL_SQL),
+    "cohort_sizes": (cohort.cohort_sizes, cohort.COHORT_SIZES_SQL),
+    "cohort_matrix": (cohort.cohort_matrix, cohort.COHORT_MATRIX_SQL),
+    "cohort_revenue_curve": (cohort.cohort_revenue_curve, cohort.COHORT_REVENUE_CURVE_SQL),
+    "second_order_gap": (cohort.second_order_gap, cohort.SECOND_ORDER_GAP_SQL),
+    "repeat_rate_by_quarter": (cohort.repeat_rate_by_quarter, cohort.REPEAT_RATE_BY_QUARTER_SQL),
+    "plus_lift": (cohort.plus_lift, cohort.PLUS_LIFT_SQL),
+    "same_season_lift": (cohort.same_season_lift, cohort.SAME_SEASON_LIFT_SQL),
+    "monthly_new_vs_returning": (cohort.monthly_new_vs_returning, cohort.MONTHLY_NEW_VS_RETURNING_SQL),
+    "channel_quality": (channel.channel_quality, channel.CHANNEL_QUALITY_SQL),
+    "channel_monthly_acquisition": (channel.channel_monthly_acquisition, channel.CHANNEL_MONTHLY_ACQUISITION_SQL),
+    "funnel_by_device": (funnel.funnel_by_device, funnel.FUNNEL_BY_DEVICE_SQL),
+    "funnel_by_channel": (funnel.funnel_by_channel, funnel.FUNNEL_BY_CHANNEL_SQL),
+    "device_channel_funnel": (funnel.device_channel_funnel, funnel.DEVICE_CHANNEL_FUNNEL_SQL),
+    "funnel_pct_long": (funnel.funnel_pct_long, funnel.FUNNEL_PCT_LONG_SQL),
+    "lost_checkout_opportunity": (funnel.lost_checkout_opportunity, funnel.LOST_CHECKOUT_OPPORTUNITY_SQL),
+    "abandoned_checkouts": (funnel.abandoned_checkouts, funnel.ABANDONED_CHECKOUTS_SQL),
+    "session_summary": (funnel.session_summary, funnel.SESSION_SUMMARY_SQL),
+    "rfm_customers": (rfm.rfm_customers, rfm.RFM_CUSTOMERS_SQL),
+    "rfm_segment_summary": (rfm.rfm_segment_summary, rfm.RFM_SEGMENT_SUMMARY_SQL),
+    "winback_range": (rfm.winback_range, rfm.WINBACK_RANGE_SQL),
+    "category_performance": (product.category_performance, product.CATEGORY_PERFORMANCE_SQL),
+    "return_rate_flag": (product.return_rate_flag, product.RETURN_RATE_FLAG_SQL),
+    "product_performance": (product.product_performance, product.PRODUCT_PERFORMANCE_SQL),
+    "category_monthly_revenue": (product.category_monthly_revenue, product.CATEGORY_MONTHLY_REVENUE_SQL),
+    "order_lines_enriched": (product.order_lines_enriched, product.ORDER_LINES_ENRICHED_SQL),
+    "revenue_concentration": (product.revenue_concentration, product.REVENUE_CONCENTRATION_SQL),
+    "customer_deciles": (product.customer_deciles, product.CUSTOMER_DECILES_SQL),
+    "customer_profile": (profile.customer_profile, profile.CUSTOMER_PROFILE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_report_matches_sql(spark, name, folder):
+    fn, sql = CASES[name]
+    path = data_dir(folder)
+    assert_same_rows(fn(Shop.from_parquet(spark, path)), path, sql)
