@@ -261,3 +261,8 @@ def revenue_decile_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per purchasing customer."""
     return profile.customer_profile(Shop.from_parquet(spark, folder))
+
+
+def inject_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Test copy of the clickstream with deterministic double-fired events added."""
+    return quality.inject_duplicate_events(Shop.from_parquet(spark, folder).web_events)

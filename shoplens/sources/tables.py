@@ -9,7 +9,7 @@ still reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,16 +34,22 @@ class Shop:
     shop_orders: DataFrame
     order_items: DataFrame
     web_events: DataFrame
+    # stored copies of derived views (e.g. "v_orders") that reports read instead of
+    # recomputing them; filled by batch jobs that run many reports
+    prepared: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Shop":
         return cls(**{name: read_table(spark, folder, name) for name in TABLES})
 
     def replace(self, **tables: DataFrame) -> "Shop":
-        """A copy with some tables swapped, e.g. an order batch instead of all orders."""
+        """A copy with some tables swapped, e.g. an order batch instead of all orders.
+
+        Stored views are kept only when no table changes.
+        """
         current = {name: getattr(self, name) for name in TABLES}
         current.update(tables)
-        return Shop(**current)
+        return Shop(**current, prepared={} if tables else dict(self.prepared))
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
