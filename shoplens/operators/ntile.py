@@ -68,26 +68,39 @@ def tile_of(rank: Column, n: int, k: int) -> Column:
     ).cast("int")
 
 
+def materialised(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df`` written once to the shared checkpoint folder, and its row count.
+
+    :func:`ntile` reads its input several times (count, sample, ranking); a
+    checkpointed input is computed once and survives the loss of an executor.
+    """
+    stored = df.checkpoint(eager=True)
+    return stored, stored.count()
+
+
 def ntile(
     df: DataFrame,
     k: int,
     keys: list[SortKey],
     tie: str,
     out: str,
+    n: int | None = None,
     rows_per_bucket: int = 2_000_000,
     sample_per_bucket: int = 64,
     seed: int = 17,
 ) -> DataFrame:
     """Add column ``out`` = NTILE(k) over the whole frame ordered by ``keys`` then ``tie``.
 
-    Runs two small jobs up front (the row count and, for large frames, a bounded
-    sample for the bucket bounds); the result is a lazy DataFrame.
+    ``n`` is the row count of ``df`` when known (see :func:`materialised`);
+    otherwise it is counted. Large frames take one more small job, a bounded
+    sample for the bucket bounds; the result is a lazy DataFrame.
     """
     norm = _normalised(keys, tie)
     names = [f"_k{i}" for i in range(len(norm))]
     keyed = df.select("*", *[c.alias(n) for c, n in zip(norm, names)])
-    key = F.struct(*[F.col(n) for n in names])
-    n = keyed.count()
+    key = F.struct(*[F.col(c) for c in names])
+    if n is None:
+        n = keyed.count()
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("int"))
     buckets = max(1, -(-n // rows_per_bucket))
@@ -100,7 +113,7 @@ def ntile(
         )
         step = len(sample) / buckets
         bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
-        types = [keyed.schema[n].dataType.simpleString() for n in names]
+        types = [keyed.schema[c].dataType.simpleString() for c in names]
         bucketed = keyed.withColumn("_b", _bucket_expr(key, bounds, types, 0, len(bounds)))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
@@ -108,7 +121,7 @@ def ntile(
         (F.sum("_size").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
     # offsets has one row per bucket, so broadcasting it is bounded by the bucket count
-    within = Window.partitionBy("_b").orderBy(*[F.col(n) for n in names])
+    within = Window.partitionBy("_b").orderBy(*[F.col(c) for c in names])
     ranked = (
         bucketed.join(F.broadcast(offsets), "_b", "inner")
         .withColumn("_rank", F.col("_off") + F.row_number().over(within))

@@ -24,7 +24,7 @@ def load_star_schema_to(spark: SparkSession, source: str, target: str) -> DataFr
     """
     counts = []
     for name in TABLES:
-        df = read_table(spark, source, name)
+        df = read_table(spark, source, name, check=True)
         if name == "customers":
             df = with_default_test_flag(df)
         counts.append((name, overwrite_table(df, os.path.join(target, name))))

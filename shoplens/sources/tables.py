@@ -1,9 +1,9 @@
 """Binding of the raw shop tables.
 
 A :class:`Shop` holds one lazy DataFrame per raw table. Reads check the stored
-schema against the declared one (footer metadata only, no data is scanned) and
-select the columns in declared order, so column pruning and filter pushdown
-still reach the Parquet scan.
+schema against the declared one on request (footer metadata only, no data is
+scanned); otherwise the declared schema is applied without inference. Column
+pruning and filter pushdown still reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -17,12 +17,20 @@ from pyspark.sql import functions as F
 from shoplens.sources.schemas import TABLES, check_schema
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` (file or folder) with its declared schema."""
+def read_table(spark: SparkSession, folder: str, name: str, check: bool = False) -> DataFrame:
+    """Read ``{folder}/{name}.parquet`` (file or folder) with its declared schema.
+
+    With ``check``, the stored schema (Parquet footers) must match the declaration
+    by column names and types, else :class:`SchemaMismatch` is raised; without it the
+    declared schema is applied directly and nothing is inferred.
+    """
     schema, _ = TABLES[name]
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    check_schema(name, df.schema, schema)
-    return df.select(*[f.name for f in schema.fields])
+    path = os.path.join(folder, f"{name}.parquet")
+    if check:
+        df = spark.read.parquet(path)
+        check_schema(name, df.schema, schema)
+        return df.select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(path)
 
 
 @dataclass
