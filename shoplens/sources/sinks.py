@@ -79,6 +79,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# characters Spark percent-escapes in partition folder names, besides control characters
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_folder(part: str, value) -> str:
+    """The folder name Spark gives the partition ``part=value``."""
+    if value is None:
+        return f"{part}=__HIVE_DEFAULT_PARTITION__"
+    text = str(value)
+    escaped = "".join(f"%{ord(c):02X}" if c in _ESCAPED or ord(c) < 0x20 else c for c in text)
+    return f"{part}={escaped}"
+
+
+def read_partitions(spark: SparkSession, path: str, part: str, values) -> DataFrame | None:
+    """The rows of the given partitions of a partitioned Parquet table, or None if none exists.
+
+    Only the named partition folders are listed, so the cost follows the number of
+    partitions read, not the number the table has accumulated.
+    """
+    folders = [os.path.join(path, partition_folder(part, v)) for v in values]
+    folders = [f for f in folders if table_exists(spark, f)]
+    if not folders:
+        return None
+    return spark.read.option("basePath", path).parquet(*folders)
+
+
 class KeyedTable:
     """A Parquet table keyed on ``keys`` and partitioned by ``part``.
 
@@ -123,13 +149,16 @@ class KeyedTable:
         held = self._match(stored.select(*self.keys, self.part), keys, "left_semi")
         return [r[0] for r in held.select(self.part).distinct().collect()]
 
+    def _partitions(self, values) -> DataFrame | None:
+        """Stored rows of the given partition values (only their folders are listed)."""
+        return read_partitions(self.spark, self.path, self.part, values)
+
     def stored_rows(self, keys: DataFrame) -> DataFrame:
         """Current rows of ``keys``, reading only the partitions that hold them."""
-        stored = self._stored()
+        stored = self._partitions(self.touched_partitions(keys)) if table_exists(self.spark, self.path) else None
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
-        parts = self.touched_partitions(keys)
-        rows = self._match(stored.filter(F.col(self.part).isin(parts)), keys, "left_semi")
+        rows = self._match(stored, keys, "left_semi")
         return rows.select(*[f.name for f in self.schema.fields])
 
     def replace(self, new_rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
@@ -140,16 +169,18 @@ class KeyedTable:
         rows = new_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         rows = rows.withColumn(self.part, self.part_expr)
         keys = (replaced_keys if replaced_keys is not None else rows).select(*self.keys).distinct()
-        stored = self._stored()
-        if stored is None:
-            merged = rows
-        else:
+        stored = None
+        if table_exists(self.spark, self.path):
             parts = sorted(
                 set(self.touched_partitions(keys))
                 | {r[0] for r in rows.select(self.part).distinct().collect()},
                 key=str,
             )
-            kept = self._match(stored.filter(F.col(self.part).isin(parts)), keys, "left_anti")
+            stored = self._partitions(parts)
+        if stored is None:
+            merged = rows
+        else:
+            kept = self._match(stored.select(*rows.columns), keys, "left_anti")
             merged = kept.unionByName(rows)
         # the merged rows of the touched partitions are materialised in the shared
         # checkpoint folder before the same partitions are replaced

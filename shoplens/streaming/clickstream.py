@@ -22,7 +22,7 @@ from shoplens.operators.funnel import device_funnel_from_parts, session_parts, s
 from shoplens.operators.views import EVENT_COLUMNS
 from shoplens.params import FUNNEL_STEPS
 from shoplens.sources.schemas import WEB_EVENTS
-from shoplens.sources.sinks import KeyedTable, overwrite_table, table_exists
+from shoplens.sources.sinks import KeyedTable, overwrite_table, read_partitions, table_exists
 
 # events may arrive this long after their event_time
 DEFAULT_LATENESS = "4 days"
@@ -50,8 +50,9 @@ def append_new_events(batch: DataFrame, target: str) -> None:
     rows = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_time"))
     if table_exists(spark, target):
         days = [r[0] for r in rows.select("event_date").distinct().collect()]
-        stored = spark.read.parquet(target).filter(F.col("event_date").isin(days))
-        rows = rows.join(stored.select("event_id", "event_date"), ["event_id", "event_date"], "left_anti")
+        stored = read_partitions(spark, target, "event_date", days)
+        if stored is not None:
+            rows = rows.join(stored.select("event_id", "event_date"), ["event_id", "event_date"], "left_anti")
     rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)
 
 
