@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, nearest, packing, personal, quality, sharding, urls
+from shoplens.llm import bpe, nearest, packing, personal, quality, repeats, sharding, similar, urls
 
 #: The vocabulary among the files of the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -17,6 +17,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies of each document."""
+    return similar.similar_groups(_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents dealt to 24 shards of nearly equal bytes; equal texts stay together."""
     return sharding.shard_documents(_table(spark, folder, "documents"))
@@ -42,6 +47,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings that earlier documents have."""
+    return repeats.repeats_report(_table(spark, folder, "documents"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Documents encoded to token ids and decoded again."""
     return bpe.digest_round_trip(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
