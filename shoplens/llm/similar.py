@@ -23,6 +23,8 @@ FREQUENT_IN_SLICE = 4
 GROUPS = 64
 #: Points of a tree's node, and nodes of the next level's one.
 FANOUT = 32
+#: Bits of the filter that tells which texts are needed for a comparison; it has this size for any number of texts.
+FILTER_BITS = 1 << 24
 #: Points that are put into one tree; more are split into blocks, and each two blocks meet.
 TREE_POINTS = 20_000
 
@@ -45,22 +47,33 @@ def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return tx.mix(sums[1:] - sums[:-1] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _counts(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """How many shingles of each text are in each group."""
+    cells = owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64)
+    return np.bincount(cells, minlength=texts * GROUPS).astype("<u4").reshape(-1, GROUPS)
+
+
+def _unpacked(counts: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(counts.to_pylist()), "<u4").astype(np.int32).reshape(-1, GROUPS)
+
+
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_id of each text; each slice's last row has its maybe frequent shingles, too."""
+    """doc_id, n_shingles, set_id and group counts of each text; each slice's last row has its maybe frequent shingles, too."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
-                hashes, _, first = _sets(data, offsets)
+                hashes, owner, first = _sets(data, offsets)
                 values, times = np.unique(hashes, return_counts=True)
                 often = times >= FREQUENT_IN_SLICE
                 none = [None] * (len(ids) - 1)
                 yield pa.record_batch({
                     "doc_id": pa.array(ids), "n_shingles": pa.array(np.diff(first)), "set_id": pa.array(_names(hashes, first)),
+                    "counts": pa.array([c.tobytes() for c in _counts(hashes, owner, len(ids))], pa.binary()),
                     "shingles": pa.array([*none, values[often].view(np.int64)], pa.list_(pa.int64())), "times": pa.array([*none, times[often]], pa.list_(pa.int64())),
                 })
 
-    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, shingles array<long>, times array<long>")
+    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, counts binary, shingles array<long>, times array<long>")
 
 
 def _meeting_points(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -124,23 +137,31 @@ def _shared(points: DataFrame) -> DataFrame:
 
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id, points (group counts) and members (sorted hashes) of the documents whose ids are wanted."""
+    """set_id and members (sorted hashes) of the documents whose doc_id is wanted, and of a few more."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    # Spark's bitmaps number their bits from 1.
+    parts = wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    needed = bytearray(FILTER_BITS // 8)
+    for r in parts.collect():
+        needed[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = r.bits
+    needed = bytes(needed)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(needed, np.uint8)
         for batch in batches:
+            slots = np.array(batch["slot"])
+            batch = batch.filter(pa.array(bits[slots >> 3] >> (slots & 7) & 1 == 1))
             for _, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
-                hashes, owner, first = _sets(data, offsets)
-                cells = owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64)
-                counts = np.bincount(cells, minlength=(len(offsets) - 1) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+                hashes, _, first = _sets(data, offsets)
                 yield pa.record_batch({
-                    "set_id": pa.array(_names(hashes, first)), "counts": pa.array([c.tobytes() for c in counts], pa.binary()),
+                    "set_id": pa.array(_names(hashes, first)),
                     "members": pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()),
                 })
 
-    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(read, "set_id long, counts binary, members binary").dropDuplicates(["set_id"])
+    return documents.select("doc_id", "text", slot.alias("slot")).mapInArrow(read, "set_id long, members binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> DataFrame:
     """The pairs a and b whose sets link."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,8 +173,28 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 linked.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    both = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = _whole_sets(documents, points.join(both, "set_id", "left_semi").select("doc_id"))
     named = lambda k: sets.select(F.col("set_id").alias(k), F.col("members").alias(f"of_{k}"))
-    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(read, "a long, b long")
+    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(read, "a long, b long").distinct()
+
+
+def _share(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The largest share of their union that sets with these group counts can have in common, in hundredths."""
+    most = np.minimum(x, y).sum(1)
+    return 100 * most / np.maximum(x.sum(1) + y.sum(1) - most, 1)
+
+
+def _hub_pairs(shared: DataFrame, points: DataFrame) -> DataFrame:
+    """Each set with the hub that it shares most of its shingles with, if their counts allow a link."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["a", "b"]).filter(pa.array(_share(_unpacked(batch["of_a"]), _unpacked(batch["of_b"])) >= PERCENT))
+
+    named = lambda k: points.select(F.col("set_id").alias(k), F.col("counts").alias(f"of_{k}"))
+    hubs = shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("count", "hub")).alias("a"))
+    return hubs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
 
 
 class CountTree:
@@ -196,7 +237,7 @@ class CountTree:
             todo.append((level - 1, left[real], right[real]))
 
 
-def _tree_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
+def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
     """Pairs of sets that may link and aren't connected yet, from a tree for each shared shingle.
 
     With `best_only`, each set comes with its likeliest partner of a tree only.
@@ -208,11 +249,11 @@ def _tree_pairs(shared: DataFrame, sets: DataFrame, roots: DataFrame, best_only:
     blocks = F.ceil(F.col("n") / TREE_POINTS)
     own = F.pmod(F.xxhash64("set_id"), blocks)
     met = placed.join(chosen.select("shingle", "n"), "shingle").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).join(sets.select("set_id", "counts"), "set_id")
+    cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).join(points.select("set_id", "counts"), "set_id")
 
     def search(table: pa.Table) -> pa.Table:
         ids, root = np.array(table["set_id"]), np.array(table["root"])
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4").astype(np.int32).reshape(-1, GROUPS)
+        counts = _unpacked(table["counts"])
         found = [np.zeros((0, 3), np.int64)]
         for a, b, bound in CountTree(counts).pairs():
             open_ = root[a] != root[b]
@@ -248,15 +289,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     frequent = np.array([r.shingles for r in counted.where(F.col("times") > max(FREQUENT_SHARE * total, FREQUENT_IN_SLICE)).select("shingles").collect()], np.int64)
     frequent = np.sort(frequent.view(np.uint64))
     shared = _shared(_meeting_points(documents, frequent)).checkpoint()
-    first = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = _whole_sets(documents, first.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")).checkpoint()
-    hubs = shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy("set_id").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
-    links = _verified(hubs.select(F.col("hub").alias("a"), F.col("set_id").alias("b")), sets).checkpoint()
+    points = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")).checkpoint()
+    links = _verified(_hub_pairs(shared, points).checkpoint(), documents, points).checkpoint()
     roots = connected_components(links)
     for best_only in (True, False):
-        more = _verified(_tree_pairs(shared, sets, roots, best_only), sets).checkpoint()
-        if not more.isEmpty():
-            links = links.union(more)
+        pairs = _tree_pairs(shared, points, roots, best_only).checkpoint()
+        if not pairs.isEmpty():
+            links = links.union(_verified(pairs, documents, points)).checkpoint()
             roots = connected_components(links)
     of_set = rows.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     of_set = of_set.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
