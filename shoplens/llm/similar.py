@@ -47,14 +47,40 @@ def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return tx.mix(sums[1:] - sums[:-1] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _counts(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """How many shingles of each text are in each group."""
-    cells = owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64)
-    return np.bincount(cells, minlength=texts * GROUPS).astype("<u4").reshape(-1, GROUPS)
+def _counts(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """How many shingles of each text are in each group, a byte each.
 
-
-def _unpacked(counts: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(counts.to_pylist()), "<u4").astype(np.int32).reshape(-1, GROUPS)
+    Large sets have more groups, 4 shingles in each on average: with few groups, all large sets look alike.
+    """
+    size = np.diff(first)
+    groups = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(size / 4, 1))).astype(np.int64))
+    starts = np.cumsum(groups) - groups
+    cells = np.repeat(starts, size) + (hashes & np.repeat(groups - 1, size).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cells, minlength=groups.sum()), 255).astype(np.uint8).tobytes()
+    return [counts[a : a + n] for a, n in zip(starts.tolist(), groups.tolist(), strict=True)]
+
+
+def _folded(counts: list[bytes], groups: int) -> np.ndarray:
+    """Points with so many coordinates each, from finer ones."""
+    return np.array([np.frombuffer(c, np.uint8).reshape(-1, groups).sum(0, dtype=np.int32) for c in counts]).reshape(-1, groups)
+
+
+def _share(counts: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The largest share of their union that the sets a and b can have in common by their counts, in hundredths."""
+    width = np.array([len(c) for c in counts])
+    common = np.minimum(width[a], width[b])
+    out = np.zeros(len(a))
+    for groups in np.unique(common):
+        own = np.flatnonzero(common == groups)
+        used, at = np.unique(np.concatenate([a[own], b[own]]), return_inverse=True)
+        points = _folded([counts[k] for k in used], groups)
+        size = points.sum(1)
+        for k in range(0, len(own), 1 + (1 << 23) // int(groups)):
+            part = own[k : k + 1 + (1 << 23) // int(groups)]
+            x, y = at[k : k + len(part)], at[len(own) + k : len(own) + k + len(part)]
+            most = np.minimum(points[x], points[y]).sum(1)
+            out[part] = 100 * most / np.maximum(size[x] + size[y] - most, 1)
+    return out
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
@@ -63,13 +89,13 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
-                hashes, owner, first = _sets(data, offsets)
+                hashes, _, first = _sets(data, offsets)
                 values, times = np.unique(hashes, return_counts=True)
                 often = times >= FREQUENT_IN_SLICE
                 none = [None] * (len(ids) - 1)
                 yield pa.record_batch({
                     "doc_id": pa.array(ids), "n_shingles": pa.array(np.diff(first)), "set_id": pa.array(_names(hashes, first)),
-                    "counts": pa.array([c.tobytes() for c in _counts(hashes, owner, len(ids))], pa.binary()),
+                    "counts": pa.array(_counts(hashes, first), pa.binary()),
                     "shingles": pa.array([*none, values[often].view(np.int64)], pa.list_(pa.int64())), "times": pa.array([*none, times[often]], pa.list_(pa.int64())),
                 })
 
@@ -179,18 +205,14 @@ def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> Data
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(read, "a long, b long").distinct()
 
 
-def _share(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """The largest share of their union that sets with these group counts can have in common, in hundredths."""
-    most = np.minimum(x, y).sum(1)
-    return 100 * most / np.maximum(x.sum(1) + y.sum(1) - most, 1)
-
-
 def _hub_pairs(shared: DataFrame, points: DataFrame) -> DataFrame:
     """Each set with the hub that it shares most of its shingles with, if their counts allow a link."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.select(["a", "b"]).filter(pa.array(_share(_unpacked(batch["of_a"]), _unpacked(batch["of_b"])) >= PERCENT))
+            n = np.arange(batch.num_rows)
+            share = _share(batch["of_a"].to_pylist() + batch["of_b"].to_pylist(), n, n + len(n))
+            yield batch.select(["a", "b"]).filter(pa.array(share >= PERCENT))
 
     named = lambda k: points.select(F.col("set_id").alias(k), F.col("counts").alias(f"of_{k}"))
     hubs = shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("count", "hub")).alias("a"))
@@ -210,8 +232,8 @@ class CountTree:
             starts = np.arange(0, len(least), FANOUT)
             self.levels.append((np.maximum.reduceat(most, starts), np.minimum.reduceat(least, starts)))
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Pairs of points that may link, with their bounds, in pieces: no sets with these counts share more."""
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of points that may link, in pieces: no sets with these counts share more than the bound."""
         top = len(self.levels[-1][1])
         a, b = np.triu_indices(top)
         todo = [(len(self.levels) - 1, a, b)]
@@ -224,10 +246,10 @@ class CountTree:
             bound = np.minimum(most[a], most[b]).sum(1)
             # Shared s of sizes x and y needs s >= p (x + y - s).
             near = (100 + PERCENT) * bound >= PERCENT * (least[a] + least[b])
-            a, b, bound = a[near], b[near], bound[near]
+            a, b = a[near], b[near]
             if not level:
                 apart = a < b
-                yield self.order[a[apart]], self.order[b[apart]], bound[apart]
+                yield self.order[a[apart]], self.order[b[apart]]
                 continue
             below = len(self.levels[level - 1][1])
             step = np.arange(FANOUT)
@@ -253,14 +275,16 @@ def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_onl
 
     def search(table: pa.Table) -> pa.Table:
         ids, root = np.array(table["set_id"]), np.array(table["root"])
-        counts = _unpacked(table["counts"])
-        found = [np.zeros((0, 3), np.int64)]
-        for a, b, bound in CountTree(counts).pairs():
-            open_ = root[a] != root[b]
-            a, b = a[open_], b[open_]
-            share = bound[open_] / np.maximum(counts[a].sum(1) + counts[b].sum(1), 1)
-            found.append(np.stack([a, b, (share * 1e9).astype(np.int64)], 1))
+        counts = table["counts"].to_pylist()
+        found = [np.zeros((0, 3))]
+        for a, b in CountTree(_folded(counts, GROUPS)).pairs():
+            apart = root[a] != root[b]
+            a, b = a[apart], b[apart]
+            share = _share(counts, a, b)
+            near = share >= PERCENT
+            found.append(np.stack([a[near], b[near], share[near]], 1))
         a, b, share = np.concatenate(found).T
+        a, b = a.astype(np.int64), b.astype(np.int64)
         if best_only and len(a):
             one, two = np.concatenate([a, b]), np.concatenate([b, a])
             order = np.lexsort((two, -np.concatenate([share, share]), one))
