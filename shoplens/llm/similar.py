@@ -19,7 +19,7 @@ PERCENT = 75
 FREQUENT_SHARE = 0.005
 #: A shingle counts as maybe frequent in a slice of texts from so many documents on.
 FREQUENT_IN_SLICE = 4
-#: Coordinates of a point: shingles are dealt to so many groups by their hash.
+#: Coordinates of a point: shingles are dealt to so many groups by their hash; a multiple of 64.
 GROUPS = 64
 #: Points of a tree's node, and nodes of the next level's one.
 FANOUT = 32
@@ -47,44 +47,50 @@ def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return tx.mix(sums[1:] - sums[:-1] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def _counts(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """How many shingles of each text are in each group, a byte each.
-
-    Large sets have more groups, 4 shingles in each on average: with few groups, all large sets look alike.
-    """
+def _cells(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Each set's counts in GROUPS groups (4 bytes each), and a bit for each of 2 to 4 times as many cells as it has shingles: whether it has one there."""
     size = np.diff(first)
-    groups = np.maximum(GROUPS, 1 << np.ceil(np.log2(np.maximum(size / 4, 1))).astype(np.int64))
-    starts = np.cumsum(groups) - groups
-    cells = np.repeat(starts, size) + (hashes & np.repeat(groups - 1, size).astype(np.uint64)).astype(np.int64)
-    counts = np.minimum(np.bincount(cells, minlength=groups.sum()), 255).astype(np.uint8).tobytes()
-    return [counts[a : a + n] for a, n in zip(starts.tolist(), groups.tolist(), strict=True)]
-
-
-def _folded(counts: list[bytes], groups: int) -> np.ndarray:
-    """Points with so many coordinates each, from finer ones."""
-    return np.array([np.frombuffer(c, np.uint8).reshape(-1, groups).sum(0, dtype=np.int32) for c in counts]).reshape(-1, groups)
-
-
-def _share(counts: list[bytes], a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The largest share of their union that the sets a and b can have in common by their counts, in hundredths."""
-    width = np.array([len(c) for c in counts])
-    common = np.minimum(width[a], width[b])
-    out = np.zeros(len(a))
-    for groups in np.unique(common):
-        own = np.flatnonzero(common == groups)
-        used, at = np.unique(np.concatenate([a[own], b[own]]), return_inverse=True)
-        points = _folded([counts[k] for k in used], groups)
-        size = points.sum(1)
-        for k in range(0, len(own), 1 + (1 << 23) // int(groups)):
-            part = own[k : k + 1 + (1 << 23) // int(groups)]
-            x, y = at[k : k + len(part)], at[len(own) + k : len(own) + k + len(part)]
-            most = np.minimum(points[x], points[y]).sum(1)
-            out[part] = 100 * most / np.maximum(size[x] + size[y] - most, 1)
-    return out
+    cells = np.maximum(GROUPS, 2 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    starts = np.cumsum(cells) - cells
+    held = np.zeros(cells.sum(), np.uint8)
+    held[np.repeat(starts, size) + (hashes & np.repeat(cells - 1, size).astype(np.uint64)).astype(np.int64)] = 1
+    packed = np.packbits(held, bitorder="little").tobytes()
+    group = np.repeat(np.arange(len(size)) * GROUPS, size) + (hashes % np.uint64(GROUPS)).astype(np.int64)
+    counts = np.bincount(group, minlength=len(size) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+    return [n.tobytes() + packed[a // 8 : (a + c) // 8] for n, a, c in zip(counts, starts.tolist(), cells.tolist(), strict=True)]
+
+
+class Points:
+    """Sets by their group counts and cells."""
+
+    def __init__(self, cells: list[bytes]):
+        self.bits = [np.frombuffer(c, np.uint64, offset=4 * GROUPS) for c in cells]
+        self.counts = np.array([np.frombuffer(c, "<u4", GROUPS) for c in cells]).astype(np.int32).reshape(-1, GROUPS)
+        self.size = self.counts.sum(1)
+
+    def share(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The largest share of their union that the sets a and b can have in common, in hundredths.
+
+        A cell that only one of two sets has holds a shingle that the other lacks.
+        """
+        width = np.array([len(x) for x in self.bits])
+        common = np.minimum(width[a], width[b])
+        most = np.zeros(len(a), np.int64)
+        for words in np.unique(common):
+            own = np.flatnonzero(common == words)
+            used, at = np.unique(np.concatenate([a[own], b[own]]), return_inverse=True)
+            bits = np.array([np.bitwise_or.reduce(self.bits[k].reshape(-1, words)) for k in used])
+            step = 1 + (1 << 21) // int(words)
+            for k in range(0, len(own), step):
+                part = own[k : k + step]
+                x, y = bits[at[k : k + len(part)]], bits[at[len(own) + k : len(own) + k + len(part)]]
+                lacks = lambda x, y: np.bitwise_count(x & ~y).sum(1, dtype=np.int64)
+                most[part] = np.minimum(self.size[a[part]] - lacks(x, y), self.size[b[part]] - lacks(y, x))
+        return 100 * most / np.maximum(self.size[a] + self.size[b] - most, 1)
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, set_id and group counts of each text; each slice's last row has its maybe frequent shingles, too."""
+    """doc_id, n_shingles, set_id and cells of each text; each slice's last row has its maybe frequent shingles, too."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,11 +101,11 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
                 none = [None] * (len(ids) - 1)
                 yield pa.record_batch({
                     "doc_id": pa.array(ids), "n_shingles": pa.array(np.diff(first)), "set_id": pa.array(_names(hashes, first)),
-                    "counts": pa.array(_counts(hashes, first), pa.binary()),
+                    "cells": pa.array(_cells(hashes, first), pa.binary()),
                     "shingles": pa.array([*none, values[often].view(np.int64)], pa.list_(pa.int64())), "times": pa.array([*none, times[often]], pa.list_(pa.int64())),
                 })
 
-    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, counts binary, shingles array<long>, times array<long>")
+    return documents.select("doc_id", "text").mapInArrow(read, "doc_id long, n_shingles long, set_id long, cells binary, shingles array<long>, times array<long>")
 
 
 def _meeting_points(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -206,15 +212,15 @@ def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> Data
 
 
 def _hub_pairs(shared: DataFrame, points: DataFrame) -> DataFrame:
-    """Each set with the hub that it shares most of its shingles with, if their counts allow a link."""
+    """Each set with the hub that it shares most of its shingles with, if their cells allow a link."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = np.arange(batch.num_rows)
-            share = _share(batch["of_a"].to_pylist() + batch["of_b"].to_pylist(), n, n + len(n))
+            share = Points(batch["of_a"].to_pylist() + batch["of_b"].to_pylist()).share(n, n + len(n))
             yield batch.select(["a", "b"]).filter(pa.array(share >= PERCENT))
 
-    named = lambda k: points.select(F.col("set_id").alias(k), F.col("counts").alias(f"of_{k}"))
+    named = lambda k: points.select(F.col("set_id").alias(k), F.col("cells").alias(f"of_{k}"))
     hubs = shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("count", "hub")).alias("a"))
     return hubs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
 
@@ -271,16 +277,16 @@ def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_onl
     blocks = F.ceil(F.col("n") / TREE_POINTS)
     own = F.pmod(F.xxhash64("set_id"), blocks)
     met = placed.join(chosen.select("shingle", "n"), "shingle").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).join(points.select("set_id", "counts"), "set_id")
+    cells = met.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).join(points.select("set_id", "cells"), "set_id")
 
     def search(table: pa.Table) -> pa.Table:
         ids, root = np.array(table["set_id"]), np.array(table["root"])
-        counts = table["counts"].to_pylist()
+        points = Points(table["cells"].to_pylist())
         found = [np.zeros((0, 3))]
-        for a, b in CountTree(_folded(counts, GROUPS)).pairs():
+        for a, b in CountTree(points.counts).pairs():
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
-            share = _share(counts, a, b)
+            share = points.share(a, b)
             near = share >= PERCENT
             found.append(np.stack([a[near], b[near], share[near]], 1))
         a, b, share = np.concatenate(found).T
@@ -292,7 +298,7 @@ def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_onl
             a, b = one[order][first], two[order][first]
         return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
 
-    return cells.select("shingle", "low", "high", "set_id", "root", "counts").groupBy("shingle", "low", "high").applyInArrow(search, "a long, b long").distinct()
+    return cells.select("shingle", "low", "high", "set_id", "root", "cells").groupBy("shingle", "low", "high").applyInArrow(search, "a long, b long").distinct()
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -313,7 +319,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     frequent = np.array([r.shingles for r in counted.where(F.col("times") > max(FREQUENT_SHARE * total, FREQUENT_IN_SLICE)).select("shingles").collect()], np.int64)
     frequent = np.sort(frequent.view(np.uint64))
     shared = _shared(_meeting_points(documents, frequent)).checkpoint()
-    points = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts")).checkpoint()
+    points = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells")).checkpoint()
     links = _verified(_hub_pairs(shared, points).checkpoint(), documents, points).checkpoint()
     roots = connected_components(links)
     for best_only in (True, False):
