@@ -195,3 +195,10 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
     schema = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, class_distance double, word_distance double"
     return documents.select("doc_id", "text", "lang").mapInArrow(judge, schema)
+
+
+def readable(documents: DataFrame) -> DataFrame:
+    """The documents that `judge_documents` keeps, with all columns; each row is judged by its own text."""
+    named = F.xxhash64("doc_id", "text", "lang")
+    judged = judge_documents(documents.select(named.alias("doc_id"), "text", "lang")).where("kept").select(F.col("doc_id").alias("_name")).distinct()
+    return documents.withColumn("_name", named).join(judged, "_name", "left_semi").select(*documents.columns)

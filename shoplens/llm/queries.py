@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, nearest, packing, personal, quality, repeats, sharding, similar, urls
+from shoplens.llm import bpe, nearest, packing, passages, personal, quality, repeats, sharding, similar, urls
 
 #: The vocabulary among the files of the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -22,6 +22,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_groups(_table(spark, folder, "documents"))
 
 
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages that documents share with earlier ones, also with small changes."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents dealt to 24 shards of nearly equal bytes; equal texts stay together."""
     return sharding.shard_documents(_table(spark, folder, "documents"))

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shoplens.llm import text as tx
+from shoplens.llm.membership import maybe_among
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 50
 #: Each string is assigned the least hash of its substrings of so many bytes.
-GRAM = 12
+GRAM = 20
 #: Pieces that one suffix array covers, on average.
 SHARD_PIECES = 40_000
 #: No byte of UTF-8; stands between pieces.
@@ -90,7 +91,7 @@ def _cut_out(documents: DataFrame, marks: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=["anchor", "doc_id", "place", "bytes"])
 
     listed = marks.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("marks"))
-    return documents.select("doc_id", "text").join(listed, "doc_id").mapInArrow(read, "anchor long, doc_id long, place long, bytes binary")
+    return maybe_among(documents.select("doc_id", "text"), marks).join(listed, "doc_id").mapInArrow(read, "anchor long, doc_id long, place long, bytes binary")
 
 
 def repeated_in_shard(pieces: list[bytes], doc_ids: np.ndarray) -> list[tuple[int, int, int]]:
@@ -158,7 +159,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other.
     """
     names = documents.columns
-    joined = documents.withColumn("_id", F.col("doc_id")).join(_marks(documents).withColumnsRenamed({"doc_id": "_id", "places": "_places"}), "_id", "left").select(*names, "_places")
+    marks = _marks(documents).checkpoint()
+    marked = marks.withColumnsRenamed({"doc_id": "_id", "places": "_places"})
+    joined = maybe_among(documents, marks).withColumn("_id", F.col("doc_id")).join(marked, "_id", "left").select(*names, "_places")
+    # Texts without repeats, most of all, stay where they are.
+    joined = joined.union(maybe_among(documents, marks, False).withColumn("_places", F.lit(None).cast("array<long>")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

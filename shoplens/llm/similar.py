@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import text as tx
 from shoplens.llm.components import connected_components
+from shoplens.llm.membership import maybe_among
 
 SHINGLE_WORDS = 5
 #: Two sets link if they share so many hundredths of their union.
@@ -23,8 +24,6 @@ FREQUENT_IN_SLICE = 4
 GROUPS = 64
 #: Points of a tree's node, and nodes of the next level's one.
 FANOUT = 32
-#: Bits of the filter that tells which texts are needed for a comparison; it has this size for any number of texts.
-FILTER_BITS = 1 << 24
 #: Points that are put into one tree; more are split into blocks, and each two blocks meet.
 TREE_POINTS = 20_000
 
@@ -170,19 +169,8 @@ def _shared(points: DataFrame) -> DataFrame:
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """set_id and members (sorted hashes) of the documents whose doc_id is wanted, and of a few more."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    # Spark's bitmaps number their bits from 1.
-    parts = wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    needed = bytearray(FILTER_BITS // 8)
-    for r in parts.collect():
-        needed[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = r.bits
-    needed = bytes(needed)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(needed, np.uint8)
         for batch in batches:
-            slots = np.array(batch["slot"])
-            batch = batch.filter(pa.array(bits[slots >> 3] >> (slots & 7) & 1 == 1))
             for _, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
                 hashes, _, first = _sets(data, offsets)
                 yield pa.record_batch({
@@ -190,7 +178,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
                     "members": pa.array([hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()),
                 })
 
-    return documents.select("doc_id", "text", slot.alias("slot")).mapInArrow(read, "set_id long, members binary")
+    return maybe_among(documents.select("doc_id", "text"), wanted).mapInArrow(read, "set_id long, members binary")
 
 
 def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> DataFrame:

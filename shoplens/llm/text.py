@@ -98,7 +98,7 @@ def shingles(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarr
     for k in range(size):
         factor = factor * 0xD6E8FEB86659FD93 % (1 << 64)
         shifted = np.zeros(total, np.uint64)
-        shifted[: total - k] = hashes[k:] if k else hashes
+        shifted[: max(total - k, 0)] = hashes[k:]
         joined += np.where(inside > k, (shifted + np.uint64(1)) * np.uint64(factor), np.uint64(0))
     keep = (inside >= size) | (np.repeat(counts, counts) < size) & (inside == np.repeat(counts, counts))
     made = np.concatenate([[0], np.cumsum(keep)])
