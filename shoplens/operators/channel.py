@@ -9,8 +9,6 @@ from shoplens.functions.exprs import MONEY, as_double, pct, ratio, rnd
 from shoplens.operators.timeline import customer_timeline, repeats_within
 from shoplens.operators.views import v_customer_summary, v_orders
 from shoplens.params import DEFAULT, Params
-from shoplens.functions import sqltext as sq
-from shoplens.operators.views import VIEWS_SQL_CTES
 from shoplens.sources.tables import Shop
 
 
@@ -48,43 +46,3 @@ def channel_monthly_acquisition(shop: Shop) -> DataFrame:
     )
     month_total = F.sum("new_customers").over(Window.partitionBy("cohort_month"))
     return cells.withColumn("pct_of_month", pct("new_customers", month_total, 1))
-
-
-# Reference SQL (DuckDB) of the channel reports, for the default parameters.
-CHANNEL_QUALITY_SQL = f"""
-WITH {VIEWS_SQL_CTES},
-nx AS (
-    SELECT cs.customer_id, MIN(o.order_date) AS next_date
-    FROM v_customer_summary cs JOIN v_orders o
-      ON o.customer_id = cs.customer_id AND o.status IS DISTINCT FROM 'Cancelled'
-     AND o.order_date > cs.first_order_date
-    GROUP BY 1
-),
-v12 AS (
-    SELECT cs.customer_id, SUM({sq.money('o.order_value')}) AS v
-    FROM v_customer_summary cs JOIN v_completed_orders o
-      ON o.customer_id = cs.customer_id AND o.order_date < cs.first_order_date + 365
-    GROUP BY 1
-),
-base AS (
-    SELECT cs.*, nx.next_date, COALESCE(v12.v, 0) AS v
-    FROM v_customer_summary cs
-    LEFT JOIN nx ON nx.customer_id = cs.customer_id
-    LEFT JOIN v12 ON v12.customer_id = cs.customer_id
-)
-SELECT acquisition_channel, COUNT(*) AS customers,
-       {sq.pct('COUNT(*)', 'SUM(COUNT(*)) OVER ()', 1)} AS pct_of_new_customers,
-       {sq.pct("COUNT(*) FILTER (WHERE datediff('day', first_order_date, next_date) <= 90)",
-               "COUNT(*) FILTER (WHERE first_order_date <= DATE '2025-10-02')", 1)} AS repeat_rate_90d_pct,
-       {sq.r(sq.div("SUM(v) FILTER (WHERE first_order_date < DATE '2025-01-01')",
-                    "COUNT(*) FILTER (WHERE first_order_date < DATE '2025-01-01')"), 2)} AS avg_12m_revenue,
-       {sq.r('AVG(orders)', 2)} AS avg_lifetime_orders
-FROM base GROUP BY acquisition_channel
-"""
-
-CHANNEL_MONTHLY_ACQUISITION_SQL = f"""
-WITH {VIEWS_SQL_CTES}
-SELECT cohort_month, acquisition_channel, COUNT(*) AS new_customers,
-       {sq.pct('COUNT(*)', 'SUM(COUNT(*)) OVER (PARTITION BY cohort_month)', 1)} AS pct_of_month
-FROM v_customer_summary GROUP BY 1, 2
-"""

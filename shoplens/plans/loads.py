@@ -69,9 +69,3 @@ def append_load(spark: SparkSession, batches: list[DataFrame], target: str,
     for batch in batches:
         append_table(batch, target, schema)
     return spark.read.parquet(target)
-
-
-# Reference SQL (DuckDB): rows written per loaded table.
-LOAD_STAR_SCHEMA_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in TABLES
-)

@@ -53,33 +53,3 @@ def run_all_reports_to(spark: SparkSession, shop: Shop, target: str) -> DataFram
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Run the report suite over ``folder`` into the session's shared output folder."""
     return run_all_reports_to(spark, Shop.from_parquet(spark, folder), work_folder(spark, "reports"))
-
-
-def _suite_sql() -> str:
-    sql = {
-        "row_counts": quality.ROW_COUNTS_SQL,
-        "orphan_and_null_checks": quality.ORPHAN_AND_NULL_CHECKS_SQL,
-        "test_account_impact": quality.TEST_ACCOUNT_IMPACT_SQL,
-        "duplicate_events": quality.DUPLICATE_EVENTS_SQL,
-        "monthly_kpis": kpi.MONTHLY_KPIS_SQL,
-        "yearly_kpis": kpi.YEARLY_KPIS_SQL,
-        "order_status_mix": kpi.ORDER_STATUS_MIX_SQL,
-        "cohort_retention": cohort.COHORT_RETENTION_SQL,
-        "repeat_rate_by_quarter": cohort.REPEAT_RATE_BY_QUARTER_SQL,
-        "channel_quality": channel.CHANNEL_QUALITY_SQL,
-        "funnel_by_device": funnel.FUNNEL_BY_DEVICE_SQL,
-        "funnel_by_channel": funnel.FUNNEL_BY_CHANNEL_SQL,
-        "lost_checkout_opportunity": funnel.LOST_CHECKOUT_OPPORTUNITY_SQL,
-        "rfm_customers": rfm.RFM_CUSTOMERS_SQL,
-        "rfm_segment_summary": rfm.RFM_SEGMENT_SUMMARY_SQL,
-        "category_performance": product.CATEGORY_PERFORMANCE_SQL,
-        "revenue_concentration": product.REVENUE_CONCENTRATION_SQL,
-    }
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS report_name, (SELECT COUNT(*) FROM ({sql[name]})) AS row_count"
-        for name, _ in SUITE
-    )
-
-
-# Reference SQL (DuckDB): row count of every report of the suite.
-RUN_ALL_REPORTS_SQL = _suite_sql()

@@ -106,60 +106,33 @@ def read_partitions(spark: SparkSession, path: str, part: str, values) -> DataFr
 
 
 class KeyedTable:
-    """A Parquet table keyed on ``keys`` and partitioned by ``part``.
+    """A Parquet table with one row per ``keys``, kept as a log of batches.
 
-    ``part_expr`` computes the partition value from a row; it should be coarse (a
-    month or a day) so that a batch of recent rows touches few partitions.
+    A merge only appends its rows under the next batch number; reading takes each key's
+    latest row. So no stored row is ever rewritten: a merge that breaks off loses
+    nothing, running it again changes nothing, and a row may change any other column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: list[str], part: str, part_expr: Column, part_from_key: bool = False):
-        """``part_from_key``: the partition value depends on key columns only, so the
-        partitions holding a set of keys follow from the keys without a lookup."""
-        self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.part, self.part_expr = keys, part, part_expr
-        self.part_from_key = part_from_key
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
 
     def read(self) -> DataFrame:
         if not table_exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.path).select(*[f.name for f in self.schema.fields])
+        names = [f.name for f in self.schema.fields]
+        latest = F.max_by(F.struct(*names, "_removed"), "_batch").alias("_row")
+        log = self.spark.read.parquet(self.path).groupBy(*[F.col(k).alias(f"_key_{k}") for k in self.keys]).agg(latest)
+        return log.where("not _row._removed").select(*[F.col("_row")[n].alias(n) for n in names])
 
-    def _stored(self) -> DataFrame | None:
-        if not table_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
-
-    def _match(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        """Semi/anti join of ``rows`` with ``keys`` on the key columns, nulls equal."""
+    def match(self, rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        """Semi or anti join of ``rows`` with ``keys`` on the key columns, nulls equal."""
         renamed = keys.select(*[F.col(k).alias(f"_key_{k}") for k in self.keys])
-        cond = None
-        for k in self.keys:
-            c = rows[k].eqNullSafe(renamed[f"_key_{k}"])
-            cond = c if cond is None else cond & c
-        return rows.join(renamed, cond, how)
-
-    def touched_partitions(self, keys: DataFrame) -> list:
-        """Partitions that hold any of ``keys`` now (partition values, a short list)."""
-        stored = self._stored()
-        if stored is None:
-            return []
-        if self.part_from_key:
-            return [r[0] for r in keys.select(self.part_expr).distinct().collect()]
-        held = self._match(stored.select(*self.keys, self.part), keys, "left_semi")
-        return [r[0] for r in held.select(self.part).distinct().collect()]
-
-    def _partitions(self, values) -> DataFrame | None:
-        """Stored rows of the given partition values (only their folders are listed)."""
-        return read_partitions(self.spark, self.path, self.part, values)
+        same = [rows[k].eqNullSafe(renamed[f"_key_{k}"]) for k in self.keys]
+        return rows.join(renamed, same, how)
 
     def stored_rows(self, keys: DataFrame) -> DataFrame:
-        """Current rows of ``keys``, reading only the partitions that hold them."""
-        stored = self._partitions(self.touched_partitions(keys)) if table_exists(self.spark, self.path) else None
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self._match(stored, keys, "left_semi")
-        return rows.select(*[f.name for f in self.schema.fields])
+        """Current rows of ``keys``."""
+        return self.match(self.read(), keys)
 
     def replace(self, new_rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
         """Make the rows of ``replaced_keys`` (default: the keys of ``new_rows``) equal ``new_rows``.
@@ -167,25 +140,10 @@ class KeyedTable:
         Keys in ``replaced_keys`` without a new row are removed.
         """
         rows = new_rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        rows = rows.withColumn(self.part, self.part_expr)
-        keys = (replaced_keys if replaced_keys is not None else rows).select(*self.keys).distinct()
-        stored = None
-        if table_exists(self.spark, self.path):
-            parts = sorted(
-                set(self.touched_partitions(keys))
-                | {r[0] for r in rows.select(self.part).distinct().collect()},
-                key=str,
-            )
-            stored = self._partitions(parts)
-        if stored is None:
-            merged = rows
-        else:
-            kept = self._match(stored.select(*rows.columns), keys, "left_anti")
-            merged = kept.unionByName(rows)
-        # the merged rows of the touched partitions are materialised in the shared
-        # checkpoint folder before the same partitions are replaced
-        # rebalance clusters rows by partition (few files per partition) while AQE
-        # still splits a partition that is much larger than the others
-        merged = merged.checkpoint(eager=True).hint("rebalance", self.part)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.part).parquet(self.path))
+        changes = rows.withColumn("_removed", F.lit(False))
+        if replaced_keys is not None:
+            gone = self.match(replaced_keys.select(*self.keys).distinct(), rows, "left_anti")
+            changes = changes.unionByName(gone.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
+        stored = table_exists(self.spark, self.path)
+        last = self.spark.read.parquet(self.path).agg(F.max("_batch")).first()[0] if stored else None
+        changes.withColumn("_batch", F.lit((last or 0) + 1).cast("long")).write.mode("append").parquet(self.path)

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.sources.schemas import TABLES, check_schema
 
@@ -73,3 +74,9 @@ def with_default_test_flag(customers: DataFrame) -> DataFrame:
 def real_customers(customers: DataFrame) -> DataFrame:
     """Customers that are not internal test accounts (null counts as real)."""
     return customers.filter(F.coalesce(F.col("is_test_account"), F.lit(0)) == 0)
+
+
+def arriving_files(spark: SparkSession, schema: T.StructType, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of Parquet files as a stream; without a limit, a micro-batch takes all waiting files."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(source)

@@ -23,17 +23,7 @@ from shoplens.operators.views import EVENT_COLUMNS
 from shoplens.params import FUNNEL_STEPS
 from shoplens.sources.schemas import WEB_EVENTS
 from shoplens.sources.sinks import KeyedTable, overwrite_table, read_partitions, table_exists
-
-# events may arrive this long after their event_time
-DEFAULT_LATENESS = "4 days"
-
-
-def event_source(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
-    """The clickstream folder as a stream, oldest files first."""
-    return (spark.readStream.schema(WEB_EVENTS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source))
-
+from shoplens.sources.tables import arriving_files
 
 def _run(writer, checkpoint: str) -> None:
     """Process everything available now, then stop; progress is kept in ``checkpoint``."""
@@ -57,9 +47,9 @@ def append_new_events(batch: DataFrame, target: str) -> None:
 
 
 def events_dedup_merge(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the clickstream, dropping rows whose event_id was delivered before."""
-    stream = event_source(spark, source, files_per_trigger)
+    stream = arriving_files(spark, WEB_EVENTS, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(lambda df, _id: append_new_events(df, target)), checkpoint)
     return spark.read.parquet(target).select(*[f.name for f in WEB_EVENTS.fields])
 
@@ -73,7 +63,7 @@ PARTS_SCHEMA = T.StructType(
 
 def _parts_table(spark: SparkSession, target: str) -> KeyedTable:
     return KeyedTable(spark, os.path.join(target, "parts"), PARTS_SCHEMA,
-                      ["session_id", "device", "event_date"], "_day", F.col("event_date"), part_from_key=True)
+                      ["session_id", "device", "event_date"])
 
 
 def merge_funnel_batch(batch: DataFrame, target: str) -> None:
@@ -96,9 +86,9 @@ def merge_funnel_batch(batch: DataFrame, target: str) -> None:
 
 
 def funnel_by_device_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Keep the device funnel of the clickstream current in ``target/result``."""
-    stream = event_source(spark, source, files_per_trigger)
+    stream = arriving_files(spark, WEB_EVENTS, source, files_per_trigger)
     _run(stream.writeStream.foreachBatch(lambda df, _id: merge_funnel_batch(df, target)), checkpoint)
     return spark.read.parquet(os.path.join(target, "result"))
 
@@ -118,23 +108,26 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def session_summary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           lateness: str = DEFAULT_LATENESS, files_per_trigger: int = 1) -> DataFrame:
-    """Keep per-session summaries of the clickstream current in ``target``.
+def merge_session_batch(batch: DataFrame, target: str) -> None:
+    """Store a batch's events and replace the summaries of the sessions that it touches.
 
-    Streaming de-duplication collapses double-fired and redelivered rows (its state
-    is bounded by the ``lateness`` watermark); a streaming aggregation per session
-    emits the full updated row of every session a micro-batch touches, and those
-    rows replace the stored ones by session_id.
+    Summaries are computed from all stored events of a session, however late they came;
+    repeated rows count once, so a replayed batch changes nothing.
     """
-    events = event_source(spark, source, files_per_trigger).select(
-        *EVENT_COLUMNS, F.col("event_time").cast("timestamp").alias("_wm"))
-    distinct = events.withWatermark("_wm", lateness).dropDuplicates(EVENT_COLUMNS + ["_wm"])
-    sessions = session_summary_from_events(distinct)
-    _run(sessions.writeStream.outputMode("update")
-         .foreachBatch(lambda df, _id: _session_table(df.sparkSession, target).replace(df)), checkpoint)
+    spark = batch.sparkSession
+    events, summaries = os.path.join(target, "events"), _session_table(spark, target)
+    batch.select(*EVENT_COLUMNS).distinct().write.mode("append").parquet(events)
+    touched = summaries.match(spark.read.parquet(events), batch.select("session_id").distinct())
+    summaries.replace(session_summary_from_events(touched.distinct()))
+
+
+def session_summary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Keep per-session summaries of the clickstream current in ``target``, late events included."""
+    stream = arriving_files(spark, WEB_EVENTS, source, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(lambda df, _id: merge_session_batch(df, target)), checkpoint)
     return _session_table(spark, target).read()
 
 
 def _session_table(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, target, SESSION_SCHEMA, ["session_id"], "_day", F.to_date("started_at"))
+    return KeyedTable(spark, os.path.join(target, "summaries"), SESSION_SCHEMA, ["session_id"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.functions.exprs import month_start
 from shoplens.sources.schemas import SHOP_ORDERS
 from shoplens.sources.sinks import KeyedTable
+from shoplens.sources.tables import arriving_files
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("order_date", T.DateType()),
@@ -18,15 +18,13 @@ DAILY_SCHEMA = T.StructType([
 
 
 def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Count orders per (order_date, status) while order rows arrive, late rows included.
 
     The running counts live in the streaming state (one row per day and status);
-    each micro-batch emits the updated counts, which replace the stored rows by key
-    in a table partitioned by month.
+    each micro-batch emits the updated counts, which replace the stored rows by key.
     """
-    orders = (spark.readStream.schema(SHOP_ORDERS)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
+    orders = arriving_files(spark, SHOP_ORDERS, source, files_per_trigger)
     counts = orders.groupBy("order_date", "status").agg(F.count(F.lit(1)).alias("orders"))
     (counts.writeStream.outputMode("update")
      .foreachBatch(lambda df, _id: _daily_table(df.sparkSession, target).replace(df))
@@ -36,5 +34,4 @@ def daily_orders_stream(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def _daily_table(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, target, DAILY_SCHEMA, ["order_date", "status"], "_month",
-                      month_start("order_date"), part_from_key=True)
+    return KeyedTable(spark, target, DAILY_SCHEMA, ["order_date", "status"])
