@@ -20,7 +20,7 @@ LENGTH = 50
 #: Each string is assigned the least hash of its substrings of so many bytes.
 GRAM = 20
 #: Pieces that one suffix array covers, on average.
-SHARD_PIECES = 40_000
+SHARD_PIECES = 10_000
 #: No byte of UTF-8; stands between pieces.
 _BETWEEN = 255
 _WINDOWS, _STARTS = 12, 32
