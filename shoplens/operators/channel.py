@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.exprs import MONEY, as_double, pct, ratio, rnd
+from shoplens.functions.exprs import MONEY, pct, ratio, rnd
 from shoplens.operators.timeline import customer_timeline, repeats_within
 from shoplens.operators.views import v_customer_summary, v_orders
 from shoplens.params import DEFAULT, Params
