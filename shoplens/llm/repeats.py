@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shoplens.llm import text as tx
 from shoplens.llm.membership import maybe_among
+from shoplens.llm.stored import stored
 from shoplens.llm.suffixes import common_prefixes, suffix_array
 
 #: Bytes of a string that counts as repeated.
@@ -135,7 +136,7 @@ def _marks(documents: DataFrame) -> DataFrame:
     """
     anchor, piece = Window.partitionBy("anchor"), Window.partitionBy("anchor", "piece").orderBy("doc_id")
     pieces = _all_pieces(documents).withColumn("first", F.first("doc_id").over(piece)).withColumn("several", F.min("piece").over(anchor) != F.max("piece").over(anchor))
-    known = pieces.where("several or doc_id > first").select("anchor", "doc_id", "place", (F.col("doc_id") > F.col("first")).alias("whole")).checkpoint()
+    known = stored(pieces.where("several or doc_id > first").select("anchor", "doc_id", "place", (F.col("doc_id") > F.col("first")).alias("whole")))
     open_ = known.where("not whole").select("anchor", "doc_id", "place")
     shards = max(1, -(-open_.count() // SHARD_PIECES))
     searched = _search(_cut_out(documents, open_), shards)
@@ -159,7 +160,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other.
     """
     names = documents.columns
-    marks = _marks(documents).checkpoint()
+    marks = stored(_marks(documents))
     marked = marks.withColumnsRenamed({"doc_id": "_id", "places": "_places"})
     joined = maybe_among(documents, marks).withColumn("_id", F.col("doc_id")).join(marked, "_id", "left").select(*names, "_places")
     # Texts without repeats, most of all, stay where they are.
