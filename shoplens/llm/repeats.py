@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,8 @@ LENGTH = 50
 GRAM = 20
 #: Pieces that one suffix array covers, on average.
 SHARD_PIECES = 10_000
+#: Bytes of text whose strings are hashed at once; this takes about a hundred times as much memory.
+SLICE_BYTES = 1 << 19
 #: No byte of UTF-8; stands between pieces.
 _BETWEEN = 255
 _WINDOWS, _STARTS = 12, 32
@@ -64,7 +66,7 @@ def _checks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _all_pieces(documents: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
+            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"], SLICE_BYTES):
                 owner, starts, windows, anchor, piece = _pieces(data, offsets)
                 place = (_checks(data, offsets)[owner] << _STARTS + _WINDOWS) | (starts - offsets[owner] << _WINDOWS) | (windows - 1)
                 yield pa.record_batch({"anchor": pa.array(anchor), "piece": pa.array(piece), "doc_id": pa.array(ids[owner]), "place": pa.array(place)})
@@ -78,7 +80,7 @@ def _cut_out(documents: DataFrame, marks: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
-            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
+            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"], SLICE_BYTES):
                 checks, raw, out = _checks(data, offsets), data.tobytes(), []
                 for k, doc_id in enumerate(ids.tolist()):
                     marked = batch["marks"][row + k].values
@@ -153,12 +155,8 @@ def _covered(places: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1)
 
 
-def repeated_spans(documents: DataFrame) -> DataFrame:
-    """The documents with `starts` and `ends` (arrays of long): maximal runs of repeated bytes of each text.
-
-    A byte is repeated if a string of LENGTH bytes over it also starts in a document with a
-    smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other.
-    """
+def _with_spans(documents: DataFrame, finish: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """What `finish` makes of batches of the documents with the columns starts and ends of `repeated_spans`."""
     names = documents.columns
     marks = stored(_marks(documents))
     marked = marks.withColumnsRenamed({"doc_id": "_id", "places": "_places"})
@@ -167,24 +165,37 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     joined = joined.union(maybe_among(documents, marks, False).withColumn("_places", F.lit(None).cast("array<long>")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.int64())
         for batch in batches:
-            starts, ends, row = [], [], 0
-            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
-                checks = _checks(data, offsets)
+            row = 0
+            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"], SLICE_BYTES):
+                checks, starts, ends = _checks(data, offsets), [], []
                 for k in range(len(ids)):
                     places = batch["_places"][row + k].values
                     places = np.zeros(0, np.int64) if places is None else np.array(places)
                     first, last = _covered(places[places >> _STARTS + _WINDOWS == checks[k]], int(offsets[k + 1] - offsets[k]))
                     starts.append(first)
                     ends.append(last)
+                part = batch.slice(row, len(ids))
                 row += len(ids)
-            kind = pa.list_(pa.int64())
-            yield pa.record_batch([*(batch[c] for c in names), pa.array(starts, kind), pa.array(ends, kind)], names=[*names, "starts", "ends"])
+                yield finish(pa.record_batch([*(part[c] for c in names), pa.array(starts, kind), pa.array(ends, kind)], names=[*names, "starts", "ends"]))
 
-    schema = StructType([*documents.schema.fields, StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))])
     return joined.mapInArrow(read, schema)
 
 
+def _spans_schema(documents: DataFrame) -> StructType:
+    return StructType([*documents.schema.fields, StructField("starts", ArrayType(LongType())), StructField("ends", ArrayType(LongType()))])
+
+
+def repeated_spans(documents: DataFrame) -> DataFrame:
+    """The documents with `starts` and `ends` (arrays of long): maximal runs of repeated bytes of each text.
+
+    A byte is repeated if a string of LENGTH bytes over it also starts in a document with a
+    smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other.
+    """
+    return _with_spans(documents, lambda batch: batch, _spans_schema(documents))
+
+
 def _kept(text: bytes, starts: list[int], ends: list[int]) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
 
@@ -192,17 +203,15 @@ def _kept(text: bytes, starts: list[int], ends: list[int]) -> bytes:
 def repeats_report(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 of each document without its repeated bytes."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc_id, text, starts, ends in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "starts", "ends")), strict=True):
-                text = (text or "").encode()
-                kept = _kept(text, starts, ends)
-                out.append((doc_id, len(text), len(text) - len(kept), len(starts), hashlib.sha256(kept).hexdigest()))
-            if out:
-                yield pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+    def report(batch: pa.RecordBatch) -> pa.RecordBatch:
+        out = []
+        for doc_id, text, starts, ends in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "starts", "ends")), strict=True):
+            text = (text or "").encode()
+            kept = _kept(text, starts, ends)
+            out.append((doc_id, len(text), len(text) - len(kept), len(starts), hashlib.sha256(kept).hexdigest()))
+        return pa.record_batch([pa.array(c) for c in zip(*out, strict=True)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    return repeated_spans(documents.select("doc_id", "text")).mapInArrow(read, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return _with_spans(documents.select("doc_id", "text"), report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -211,12 +220,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Characters that are repeated in part only stay out, too. n_chars, if there is one, follows the text.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("text", "starts", "ends")), strict=True)
-            texts = [_kept(text.encode(), starts, ends).decode(errors="ignore") if starts else text for text, starts, ends in rows]
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(*(batch[c].to_pylist() for c in ("text", "starts", "ends")), strict=True)
+        texts = [_kept(text.encode(), starts, ends).decode(errors="ignore") if starts else text for text, starts, ends in rows]
+        return batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
 
-    found = repeated_spans(documents)
-    rest = found.mapInArrow(cut, found.schema).where("size(starts) = 0 or text != ''").select(*documents.columns)
+    rest = _with_spans(documents, cut, _spans_schema(documents)).where("size(starts) = 0 or text != ''").select(*documents.columns)
     return rest.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else rest

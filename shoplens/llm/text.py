@@ -31,8 +31,8 @@ _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[65:91] = _BYTE[97:123]
 
 
-def slices(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids, bytes, offsets) of runs of texts; a null text counts as empty."""
+def slices(ids: pa.Array, texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(ids, bytes, offsets) of runs of texts, of about `size` bytes each; a null text counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ids = ids.to_numpy(zero_copy_only=False)
     if not len(ids):
@@ -42,7 +42,7 @@ def slices(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
     data = np.frombuffer(buffer, np.uint8) if buffer is not None and buffer.size else np.zeros(0, np.uint8)
     first = 0
     while first < len(ids):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(ids))
         yield ids[first:last], data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
