@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.stored import stored
+
 
 def _stars(edges: DataFrame, smaller: bool) -> DataFrame:
     """Link neighbours of each node a to its least one: the smaller neighbours and a itself, or the larger neighbours."""
@@ -25,10 +27,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves and nodes without links have no row. Alternating large and small stars turn
     the graph into one star for each component; no step gathers a node's links in one place.
     """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = None
     while True:
-        edges = _stars(_stars(edges, False), True).checkpoint()
+        edges = stored(_stars(_stars(edges, False), True))
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import text as tx
 from shoplens.llm.components import connected_components
 from shoplens.llm.membership import maybe_among
+from shoplens.llm.stored import stored
 
 SHINGLE_WORDS = 5
 #: Two sets link if they share so many hundredths of their union.
@@ -300,20 +301,20 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     whose summed coordinate minima allow a link, and the whole sets decide. Rows with the same
     doc_id count by their texts.
     """
-    rows = shingle_sets(documents).checkpoint()
+    rows = stored(shingle_sets(documents))
     total = rows.count()
     counted = rows.where("size(shingles) > 0").select(F.explode(F.arrays_zip("shingles", "times")).alias("s")).groupBy("s.shingles").agg(F.sum("s.times").alias("times"))
     # Each document has its share of these at most, so their number doesn't grow with the documents.
     frequent = np.array([r.shingles for r in counted.where(F.col("times") > max(FREQUENT_SHARE * total, FREQUENT_IN_SLICE)).select("shingles").collect()], np.int64)
     frequent = np.sort(frequent.view(np.uint64))
-    shared = _shared(_meeting_points(documents, frequent)).checkpoint()
-    points = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells")).checkpoint()
-    links = _verified(_hub_pairs(shared, points).checkpoint(), documents, points).checkpoint()
+    shared = stored(_shared(_meeting_points(documents, frequent)))
+    points = stored(rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells")))
+    links = stored(_verified(stored(_hub_pairs(shared, points)), documents, points))
     roots = connected_components(links)
     for best_only in (True, False):
-        pairs = _tree_pairs(shared, points, roots, best_only).checkpoint()
+        pairs = stored(_tree_pairs(shared, points, roots, best_only))
         if not pairs.isEmpty():
-            links = links.union(_verified(pairs, documents, points)).checkpoint()
+            links = stored(links.union(_verified(pairs, documents, points)))
             roots = connected_components(links)
     of_set = rows.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     of_set = of_set.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
