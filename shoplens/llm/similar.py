@@ -200,8 +200,13 @@ def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> Data
     return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(read, "a long, b long").distinct()
 
 
-def _hub_pairs(shared: DataFrame, points: DataFrame) -> DataFrame:
-    """Each set with the hub that it shares most of its shingles with, if their cells allow a link."""
+def _hubs(shared: DataFrame) -> DataFrame:
+    """Each set b with the hub a that it shares most of its shingles with."""
+    return shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("count", "hub")).alias("a")).select("a", "b")
+
+
+def _near(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs a and b whose cells allow a link."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,8 +215,7 @@ def _hub_pairs(shared: DataFrame, points: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(share >= PERCENT))
 
     named = lambda k: points.select(F.col("set_id").alias(k), F.col("cells").alias(f"of_{k}"))
-    hubs = shared.where("set_id != hub").groupBy("set_id", "hub").count().groupBy(F.col("set_id").alias("b")).agg(F.max_by("hub", F.struct("count", "hub")).alias("a"))
-    return hubs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
+    return pairs.join(named("a"), "a").join(named("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(near, "a long, b long")
 
 
 class CountTree:
@@ -254,15 +258,17 @@ class CountTree:
             todo.append((level - 1, left[real], right[real]))
 
 
-def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_only: bool) -> DataFrame:
-    """Pairs of sets that may link and aren't connected yet, from a tree for each shared shingle.
+def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, compared: DataFrame, best_only: bool) -> DataFrame:
+    """shingle, a and b: pairs of sets that may link and aren't connected yet, from a tree for each shared shingle.
 
-    With `best_only`, each set comes with its likeliest partner of a tree only.
+    With `best_only`, each set comes with its likeliest partner of a tree only. A tree of two sets
+    that are among the pairs `compared` has nothing new.
     """
     placed = shared.select("shingle", "set_id").join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     # Shingles that only one component has are done; of those that the same sets have, one will do.
-    facts = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("sets"))
-    chosen = facts.where("low != high").groupBy("n", "sets").agg(F.min("shingle").alias("shingle"))
+    facts = placed.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.xxhash64("set_id") % (1 << 40)).alias("sets"), F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+    chosen = facts.where("low != high").groupBy("n", "sets", "a", "b").agg(F.min("shingle").alias("shingle"))
+    chosen = chosen.join(compared.withColumn("n", F.lit(2).cast("long")), ["n", "a", "b"], "left_anti")
     blocks = F.ceil(F.col("n") / TREE_POINTS)
     own = F.pmod(F.xxhash64("set_id"), blocks)
     met = placed.join(chosen.select("shingle", "n"), "shingle").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
@@ -285,9 +291,9 @@ def _tree_pairs(shared: DataFrame, points: DataFrame, roots: DataFrame, best_onl
             order = np.lexsort((two, -np.concatenate([share, share]), one))
             _, first = np.unique(one[order], return_index=True)
             a, b = one[order][first], two[order][first]
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+        return pa.table({"shingle": table["shingle"].combine_chunks().take(pa.array(a)), "a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
 
-    return cells.select("shingle", "low", "high", "set_id", "root", "cells").groupBy("shingle", "low", "high").applyInArrow(search, "a long, b long").distinct()
+    return cells.select("shingle", "low", "high", "set_id", "root", "cells").groupBy("shingle", "low", "high").applyInArrow(search, "shingle long, a long, b long")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -309,13 +315,19 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     frequent = np.sort(frequent.view(np.uint64))
     shared = stored(_shared(_meeting_points(documents, frequent)))
     points = stored(rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("cells").alias("cells")))
-    links = stored(_verified(stored(_hub_pairs(shared, points)), documents, points))
+    compared = stored(_hubs(shared))
+    links = stored(_verified(stored(_near(compared, points)), documents, points))
     roots = connected_components(links)
     for best_only in (True, False):
-        pairs = stored(_tree_pairs(shared, points, roots, best_only))
-        if not pairs.isEmpty():
-            links = stored(links.union(_verified(pairs, documents, points)))
-            roots = connected_components(links)
+        found = stored(_tree_pairs(shared, points, roots, compared, best_only))
+        if found.isEmpty():
+            break
+        pairs = stored(found.select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
+        links = stored(links.union(_verified(pairs, documents, points)))
+        roots = connected_components(links)
+        # Sets without a likely partner at a shingle have none there later, either.
+        shared = found.select("shingle", F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        compared = compared.union(pairs)
     of_set = rows.select("doc_id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     of_set = of_set.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id")))
     least = of_set.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
