@@ -31,6 +31,8 @@ _LOOSE = {
 _LOOSE_HINTS = {"email": r"[\x20\[(]at[\x20\])]", "phone": r"[0-9](?:[\x20().-]{0,2}[0-9]){6}"}
 _BYTE = "(?:0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5]))"
 KINDS = ("email", "ip", "card", "phone")
+#: What tells texts apart, also under one doc_id.
+_TEXT = ["doc_id", "text_hash"]
 
 
 def _digits(value: Column) -> Column:
@@ -72,15 +74,18 @@ def _found(documents: DataFrame) -> DataFrame:
     arrays = [_matches(text, k, form, _HINTS[k], True) for k, form in _FORMS.items()]
     arrays += [_matches(text, k, form, _LOOSE_HINTS[k], False) for k, form in _LOOSE.items()]
     # One row for each form that matched; a text with none leaves no row.
-    rows = documents.select("doc_id", F.explode(F.filter(F.array(*arrays), lambda a: F.size(a) > 0)).alias("matches")).select("doc_id", F.inline("matches"))
-    so_far = Window.partitionBy("doc_id", "kind", "base").orderBy("place")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.filter(F.array(*arrays), lambda a: F.size(a) > 0)).alias("matches")).select(*_TEXT, F.inline("matches"))
+    so_far = Window.partitionBy(*_TEXT, "kind", "base").orderBy("place")
+    # A repeated row has the same matches again; each stays once, with their number.
+    copies = F.count("*").over(so_far.rangeBetween(Window.currentRow, Window.currentRow))
+    rows = rows.withColumns({"last": F.lag("place", 1, -1).over(so_far), "copies": copies}).where("place != last").drop("last")
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     return rows.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).where(~F.col("base") | _valid(F.col("kind"), F.col("value")))
 
 
 def _apart(found: DataFrame) -> DataFrame:
     """Loose matches that touch no match of the base forms."""
-    within = Window.partitionBy("doc_id").orderBy("start")
+    within = Window.partitionBy(*_TEXT).orderBy("start")
     before = F.max(F.when(F.col("base"), F.col("end"))).over(within.rangeBetween(Window.unboundedPreceding, 0))
     after = F.min(F.when(F.col("base"), F.col("start"))).over(within.rangeBetween(0, Window.unboundedFollowing))
     ahead = found.withColumns({"before": before, "after": after}).where(~F.col("base"))
@@ -95,14 +100,14 @@ def _by_context(documents: DataFrame, found: DataFrame) -> DataFrame:
     each weighed by its own score; an identifier scores as its best context. Contexts of fewer
     than MIN_INSTANCES different seeds have no say.
     """
-    loose = _apart(found).where("context != ''").select("doc_id", "kind", "value", "start", "end", "context").checkpoint()
+    loose = _apart(found).where("context != ''").select(*_TEXT, "kind", "value", "start", "end", "context", "copies").checkpoint()
     wanted = loose.select("context").distinct()
     # All words are counted within each task first; few contexts are left to compare with.
     words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context")).join(wanted, "context", "left_semi")
     places = words.groupBy("context").agg(F.count("*").alias("places"))
-    seeds = found.where("base").join(wanted, "context", "left_semi").groupBy("context", "kind").agg(F.count("*").alias("seeds"), F.countDistinct("value").alias("instances"))
+    seeds = found.where("base").join(wanted, "context", "left_semi").groupBy("context", "kind").agg(F.sum("copies").alias("seeds"), F.countDistinct("value").alias("instances"))
     contexts = seeds.where(F.col("instances") >= MIN_INSTANCES).join(places, "context").checkpoint()
-    edges = loose.groupBy("kind", "context", "value").agg(F.count("*").alias("times"))
+    edges = loose.groupBy("kind", "context", "value").agg(F.sum("copies").alias("times"))
     scores = edges.select("kind", "value").distinct().withColumn("score", F.lit(0.0))
     for _ in range(ROUNDS):
         gained = edges.join(scores, ["kind", "value"]).groupBy("kind", "context").agg(F.sum(F.col("times") * F.col("score")).alias("gained"))
@@ -113,18 +118,25 @@ def _by_context(documents: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
-    """Each piece of personal data: doc_id, kind, start, end (code points, end exclusive) and base.
+    """Each piece of personal data: doc_id, text_hash (xxhash64 of the text), kind, start, end (code points, end exclusive) and base.
 
     base tells whether the form alone shows what it is: email, ip, card (14 to 19 digits with a
     right check digit) or phone (10 to 15 digits after a plus). Other spellings are taken where
     the word before them usually comes with such data. A null text has none. Uses SQL functions only.
     """
     found = _found(documents).checkpoint()
-    columns = ["doc_id", "kind", "start", "end"]
+    columns = [*_TEXT, "kind", "start", "end"]
     learned = _by_context(documents, found)
     return found.where("base").select(*columns, F.lit(True).alias("base")).unionByName(learned.select(*columns, F.lit(False).alias("base")))
 
 
+def _with_texts(documents: DataFrame, per_text: DataFrame) -> DataFrame:
+    """The documents with what is known of their texts; rows without a doc_id find theirs too."""
+    known = per_text.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return documents.join(known, same, "left").drop("_id", "_hash", "text_hash")
+
+
 def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), s["rank"]), s["start"], s["end"])), ",")
 
@@ -133,11 +145,11 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
     """Per document: counts of each kind found by form, a digest of those spans, and all spans as text."""
     rank = reduce(lambda c, k: c.when(F.col("kind") == k[1], k[0] + 1), enumerate(KINDS), F)
     span = F.struct("start", rank.alias("rank"), "end")
-    per_text = personal_spans(documents).groupBy("doc_id").agg(
+    per_text = personal_spans(documents).groupBy(*_TEXT).agg(
         *[F.count_if(F.col("base") & (F.col("kind") == k)).alias(f"n_{k}") for k in KINDS],
         F.collect_list(F.when(F.col("base"), span)).alias("by_form"), F.collect_list(span).alias("all"),
     )
-    rows = documents.select("doc_id").join(per_text, "doc_id", "left")
+    rows = _with_texts(documents.select("doc_id", F.xxhash64("text").alias("text_hash")), per_text)
     text = lambda spans: F.coalesce(_joined(F.col(spans)), F.lit(""))
     return rows.select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS], F.sha2(text("by_form"), 256).alias("base_sha256"), text("all").alias("spans"))
 
@@ -148,16 +160,16 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     Of overlapping pieces, the one that begins first names the place, which reaches to the end of
     the last. All columns stay; n_chars, if there is one, follows the text.
     """
-    order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"))
+    order = Window.partitionBy(*_TEXT).orderBy("start", F.desc("end"))
     spans = personal_spans(documents)
     reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     spans = spans.withColumn("run", F.sum(F.when(F.coalesce(reach, F.lit(-1)) < F.col("start"), 1).otherwise(0)).over(order))
-    runs = spans.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind"))
-    per_text = runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_runs"))
+    runs = spans.groupBy(*_TEXT, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "start").alias("kind"))
+    per_text = runs.groupBy(*_TEXT).agg(F.array_sort(F.collect_list(F.struct("start", "end", "kind"))).alias("_runs"))
     text = F.col("text")
     ends = F.concat(F.array(F.lit(0).cast("long")), F.transform("_runs", lambda r: r["end"].cast("long")))
     pieces = F.zip_with("_runs", F.slice(ends, F.lit(1), F.size("_runs")), lambda r, since: F.concat(text.substr((since + 1).cast("int"), (r["start"] - since).cast("int")), F.lit("<"), r["kind"], F.lit(">")))
     rest = text.substr((F.element_at(ends, -1) + 1).cast("int"), F.length(text))
     masked = F.when(F.col("_runs").isNull(), text).otherwise(F.concat(F.array_join(pieces, ""), rest))
-    out = documents.join(per_text, "doc_id", "left").withColumn("text", masked).drop("_runs").select(*documents.columns)
+    out = _with_texts(documents.withColumn("text_hash", F.xxhash64("text")), per_text).withColumn("text", masked).drop("_runs").select(*documents.columns)
     return out.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(documents.schema["n_chars"].dataType)) if "n_chars" in documents.columns else out

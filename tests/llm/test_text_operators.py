@@ -80,8 +80,8 @@ def plain_spans(text):
 
 
 def test_personal_data_by_form(documents):
-    report = by_id(personal.personal_data_report(documents.dropDuplicates(["doc_id"])))
-    for doc_id, rows in by_id(documents.dropDuplicates(["doc_id"])).items():
+    report = by_id(personal.personal_data_report(documents))
+    for doc_id, rows in by_id(documents).items():
         spans = plain_spans(rows[0]["text"] or "")
         joined = ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
         got = report[doc_id][0]
@@ -90,8 +90,17 @@ def test_personal_data_by_form(documents):
         assert not joined or set(joined.split(",")) <= set(got["spans"].split(","))
 
 
+def test_personal_data_of_repeated_rows_and_ids(spark):
+    # Texts and addresses are made up for this test.
+    texts = [(1, "write to ann@example.com or bob@example.com today"), (1, "the other text names eve@example.org"), (None, "no id but joe@example.net")]
+    rows = spark.createDataFrame([texts[0], *texts], "doc_id long, text string")
+    masked = sorted(r.text for r in personal.mask_personal_data(rows).collect())
+    assert masked == ["no id but <email>", "the other text names <email>", *["write to <email> or <email> today"] * 2]
+    report = personal.personal_data_report(rows).collect()
+    assert sorted((r.doc_id or 0, r.n_email, r.spans) for r in report) == [(0, 1, "email:10:25"), (1, 1, "email:21:36"), *[(1, 2, "email:9:24,email:28:43")] * 2]
+
+
 def test_masked_texts_hold_no_personal_data(documents):
-    documents = documents.dropDuplicates(["doc_id"])
     masked = personal.mask_personal_data(documents)
     assert masked.columns == documents.columns
     before, after = by_id(documents), by_id(masked)
