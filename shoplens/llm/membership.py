@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 24
 
 
-def maybe_among(rows: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
-    """`rows` whose doc_id is among those of `ids`, with a few others; or the rest, if not `inside`."""
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+def filled(slots: DataFrame) -> bytes:
+    """A bitmap of FILTER_BITS bits with those set that the column `slot` numbers from 0."""
     # Spark's bitmaps number their bits from 1.
-    parts = ids.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    parts = slots.select((F.col("slot") + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     held = bytearray(FILTER_BITS // 8)
     for r in parts.collect():
         held[(r.part - 1) * len(r.bits) : r.part * len(r.bits)] = r.bits
-    held = bytes(held)
+    return bytes(held)
+
+
+def maybe_among(rows: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
+    """`rows` whose doc_id is among those of `ids`, with a few others; or the rest, if not `inside`."""
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    held = filled(ids.select(slot.alias("slot")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(held, np.uint8)

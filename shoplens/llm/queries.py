@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, nearest, packing, passages, personal, quality, repeats, sharding, similar, urls
+from shoplens.llm import bpe, exact_search, lexical_search, nearest, packing, passages, personal, quality, repeats, sharding, similar, urls, whitening
 
 #: The vocabulary among the files of the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -65,3 +65,18 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each document and whether it reads like its language."""
     return quality.judge_documents(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of each embedding."""
+    return whitening.whitening_report(_table(spark, folder, "embeddings"))
+
+
+def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return exact_search.top_scores(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_of_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

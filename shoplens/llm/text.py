@@ -48,9 +48,12 @@ def slices(ids: pa.Array, texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[
         first = last
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and each text's first word (one more entry than texts)."""
-    space = SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and each text's first word (one more entry than texts).
+
+    `between` says for each byte value whether it separates words.
+    """
+    space = between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = edge.copy()
