@@ -7,7 +7,7 @@ data with a loyalty launch on 2025-03-01.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # The ordered conversion funnel; 'search' is an event but not a funnel step.
 FUNNEL_STEPS = ("session_start", "product_view", "add_to_cart", "begin_checkout", "purchase")
@@ -37,12 +37,13 @@ class Params:
     # devices compared by the lost-checkout sizing
     laggard_device: str = "Mobile"
     benchmark_device: str = "Desktop"
-    # a category is flagged when its return rate exceeds this percentage
-    return_flag_pct: float = 15.0
     # win-back campaign recovers this share range of the At Risk revenue
     winback_low: float = 0.10
     winback_high: float = 0.15
-    funnel_steps: tuple[str, ...] = field(default=FUNNEL_STEPS)
+    # customers' segments are compared from each of these days to the next
+    migration_dates: tuple[dt.date, ...] = tuple(dt.date(2024 + q // 4, q % 4 * 3 + 1, 1) for q in range(1, 9))
+    # chances of another order are estimated as of the end of this day
+    score_date: dt.date = dt.date(2025, 10, 2)
 
     @property
     def repeat_denominator_end(self) -> dt.date:

@@ -1,268 +1,91 @@
 """Reports run on a folder of raw tables.
 
-Each function takes a SparkSession and the folder holding the five raw tables
-(``customers``, ``products``, ``shop_orders``, ``order_items``, ``web_events`` as
-Parquet) and returns the report as a lazy DataFrame.
+Each takes a SparkSession and the folder holding the five raw tables (``customers``,
+``products``, ``shop_orders``, ``order_items``, ``web_events`` as Parquet) and returns
+the report as a lazy DataFrame. Some also read ``product_views`` there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from shoplens.operators import approx, channel, cohort, funnel, kpi, product, profile, quality, rfm, views
-from shoplens.sources.tables import Shop
-
-
-def v_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order roll-up: one row per real customer order with units, value and cost."""
-    return views.v_orders(Shop.from_parquet(spark, folder))
-
-
-def v_completed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed orders of real customers (the revenue-recognised rows)."""
-    return views.v_completed_orders(Shop.from_parquet(spark, folder))
-
-
-def v_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per purchasing real customer."""
-    return views.v_customer_summary(Shop.from_parquet(spark, folder))
-
-
-def v_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Clickstream with duplicate rows collapsed, without event ids."""
-    return views.v_events(Shop.from_parquet(spark, folder))
-
-
-def row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw row count per input table."""
-    return quality.row_counts(Shop.from_parquet(spark, folder))
-
-
-def orphan_and_null_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """Referential and value rule breaks of orders and order lines."""
-    return quality.orphan_and_null_checks(Shop.from_parquet(spark, folder))
-
-
-def test_account_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Ordering customers and orders of test accounts versus real ones."""
-    return quality.test_account_impact(Shop.from_parquet(spark, folder))
-
-
-def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Double-fired event groups and their share of raw events."""
-    return quality.duplicate_events(Shop.from_parquet(spark, folder))
-
-
-def duplicate_event_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Every double-fired event group with copies, ids and devices."""
-    return quality.duplicate_event_groups(Shop.from_parquet(spark, folder))
-
-
-def dq_pk_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """Duplicate primary-key values per raw table."""
-    return quality.dq_pk_unique(Shop.from_parquet(spark, folder))
-
-
-def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count per column of every raw table."""
-    return quality.dq_not_null(Shop.from_parquet(spark, folder))
-
-
-def dq_fk(spark: SparkSession, folder: str) -> DataFrame:
-    """Child rows without a parent, per declared foreign key."""
-    return quality.dq_fk(Shop.from_parquet(spark, folder))
-
-
-def dq_domain(spark: SparkSession, folder: str) -> DataFrame:
-    """Order status values outside the declared domain."""
-    return quality.dq_domain(Shop.from_parquet(spark, folder))
-
-
-def monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly completed-order KPIs with month-over-month and year-over-year growth."""
-    return kpi.monthly_kpis(Shop.from_parquet(spark, folder))
-
-
-def yearly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly KPIs over non-cancelled orders."""
-    return kpi.yearly_kpis(Shop.from_parquet(spark, folder))
-
-
-def order_status_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Share of real customer orders and their value by status."""
-    return kpi.order_status_mix(Shop.from_parquet(spark, folder))
-
-
-def region_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly completed orders, active customers and revenue per region."""
-    return kpi.region_monthly_kpis(Shop.from_parquet(spark, folder))
-
-
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly acquisition cohorts and their activity in later months."""
-    return cohort.cohort_retention(Shop.from_parquet(spark, folder))
-
-
-def cohort_retention_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohort retention split by acquisition channel."""
-    return cohort.cohort_retention_by_channel(Shop.from_parquet(spark, folder))
-
-
-def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    """New customers per monthly cohort."""
-    return cohort.cohort_sizes(Shop.from_parquet(spark, folder))
-
-
-def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Cohort-by-month retention matrix (months 1 to 12) for charting."""
-    return cohort.cohort_matrix(Shop.from_parquet(spark, folder))
-
-
-def cohort_revenue_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Cumulative completed revenue per cohort customer by month."""
-    return cohort.cohort_revenue_curve(Shop.from_parquet(spark, folder))
-
-
-def second_order_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """Days from each customer's first to second order."""
-    return cohort.second_order_gap(Shop.from_parquet(spark, folder))
-
-
-def repeat_rate_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarterly 90-day repeat rate of new customers around the launch."""
-    return cohort.repeat_rate_by_quarter(Shop.from_parquet(spark, folder))
-
-
-def plus_lift(spark: SparkSession, folder: str) -> DataFrame:
-    """Average quarterly repeat rate before versus after the launch."""
-    return cohort.plus_lift(Shop.from_parquet(spark, folder))
-
-
-def same_season_lift(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarterly repeat rate against the same quarter a year earlier."""
-    return cohort.same_season_lift(Shop.from_parquet(spark, folder))
-
-
-def monthly_new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
-    """Active customers per month split into new and returning."""
-    return cohort.monthly_new_vs_returning(Shop.from_parquet(spark, folder))
-
-
-def channel_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Acquisition channels by share, repeat rate, first-year value and orders."""
-    return channel.channel_quality(Shop.from_parquet(spark, folder))
-
-
-def channel_monthly_acquisition(spark: SparkSession, folder: str) -> DataFrame:
-    """New customers per channel and month with their share."""
-    return channel.channel_monthly_acquisition(Shop.from_parquet(spark, folder))
-
-
-def funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
-    """Session conversion funnel per device."""
-    return funnel.funnel_by_device(Shop.from_parquet(spark, folder))
-
-
-def funnel_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions, add-to-cart and conversion per traffic channel."""
-    return funnel.funnel_by_channel(Shop.from_parquet(spark, folder))
-
-
-def device_channel_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Session funnel per device and traffic channel."""
-    return funnel.device_channel_funnel(Shop.from_parquet(spark, folder))
-
-
-def funnel_pct_long(spark: SparkSession, folder: str) -> DataFrame:
-    """Device funnel in long form for charting."""
-    return funnel.funnel_pct_long(Shop.from_parquet(spark, folder))
-
-
-def lost_checkout_opportunity(spark: SparkSession, folder: str) -> DataFrame:
-    """What-if sizing if mobile checkout completion matched desktop."""
-    return funnel.lost_checkout_opportunity(Shop.from_parquet(spark, folder))
-
-
-def abandoned_checkouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Session parts that began checkout but never purchased."""
-    return funnel.abandoned_checkouts(Shop.from_parquet(spark, folder))
-
-
-def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per web session with span, events and funnel flags."""
-    return funnel.session_summary(Shop.from_parquet(spark, folder))
-
-
-def rfm_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """RFM scores and segment per customer with completed orders."""
-    return rfm.rfm_customers(Shop.from_parquet(spark, folder))
-
-
-def rfm_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Size and value of each RFM segment."""
-    return rfm.rfm_segment_summary(Shop.from_parquet(spark, folder))
-
-
-def winback_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Win-back campaign sizing from the At Risk segment."""
-    return rfm.winback_range(Shop.from_parquet(spark, folder))
-
-
-def category_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue, margin and return rate per product category."""
-    return product.category_performance(Shop.from_parquet(spark, folder))
-
-
-def return_rate_flag(spark: SparkSession, folder: str) -> DataFrame:
-    """Categories whose return rate exceeds 15 percent."""
-    return product.return_rate_flag(Shop.from_parquet(spark, folder))
-
-
-def product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """Units, revenue, margin and return rate per product."""
-    return product.product_performance(Shop.from_parquet(spark, folder))
-
-
-def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed and returned value per category and month."""
-    return product.category_monthly_revenue(Shop.from_parquet(spark, folder))
-
-
-def order_lines_enriched(spark: SparkSession, folder: str) -> DataFrame:
-    """Line-level sales fact of real customers."""
-    return product.order_lines_enriched(Shop.from_parquet(spark, folder))
-
-
-def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue share per customer decile with cumulative share."""
-    return product.revenue_concentration(Shop.from_parquet(spark, folder))
-
-
-def customer_deciles(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue decile of every customer with completed orders."""
-    return product.customer_deciles(Shop.from_parquet(spark, folder))
-
-
-def active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate monthly distinct web visitors and buyers."""
-    return approx.active_customers_approx(Shop.from_parquet(spark, folder))
-
-
-def order_value_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate median and 90th percentile order value per month."""
-    return approx.order_value_quantiles_approx(Shop.from_parquet(spark, folder))
-
-
-def revenue_decile_bounds_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate revenue cut points between customer deciles."""
-    return approx.revenue_decile_bounds_approx(Shop.from_parquet(spark, folder))
+from collections.abc import Callable
+from functools import wraps
 
+from pyspark.sql import DataFrame, SparkSession
 
-def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """One wide row per purchasing customer."""
-    return profile.customer_profile(Shop.from_parquet(spark, folder))
+from shoplens.operators import approx, attribution, baskets, channel, cohort, funnel, kpi, product, profile, quality, rfm, views
+from shoplens.sources.tables import Shop, read_product_views
+
+Report = Callable[[SparkSession, str], DataFrame]
+
+
+def on_folder(report: Callable[[Shop], DataFrame]) -> Report:
+    """A report over a shop as one over the folder of its tables."""
+    @wraps(report)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return report(Shop.from_parquet(spark, folder))
+    return run
+
+
+v_orders = on_folder(views.v_orders)
+v_completed_orders = on_folder(views.v_completed_orders)
+v_customer_summary = on_folder(views.v_customer_summary)
+v_events = on_folder(views.v_events)
+row_counts = on_folder(quality.row_counts)
+orphan_and_null_checks = on_folder(quality.orphan_and_null_checks)
+test_account_impact = on_folder(quality.test_account_impact)
+duplicate_events = on_folder(quality.duplicate_events)
+duplicate_event_groups = on_folder(quality.duplicate_event_groups)
+dq_pk_unique = on_folder(quality.dq_pk_unique)
+dq_not_null = on_folder(quality.dq_not_null)
+dq_fk = on_folder(quality.dq_fk)
+dq_domain = on_folder(quality.dq_domain)
+monthly_kpis = on_folder(kpi.monthly_kpis)
+yearly_kpis = on_folder(kpi.yearly_kpis)
+order_status_mix = on_folder(kpi.order_status_mix)
+region_monthly_kpis = on_folder(kpi.region_monthly_kpis)
+cohort_retention = on_folder(cohort.cohort_retention)
+cohort_retention_by_channel = on_folder(cohort.cohort_retention_by_channel)
+cohort_sizes = on_folder(cohort.cohort_sizes)
+cohort_matrix = on_folder(cohort.cohort_matrix)
+cohort_revenue_curve = on_folder(cohort.cohort_revenue_curve)
+second_order_gap = on_folder(cohort.second_order_gap)
+repeat_rate_by_quarter = on_folder(cohort.repeat_rate_by_quarter)
+plus_lift = on_folder(cohort.plus_lift)
+same_season_lift = on_folder(cohort.same_season_lift)
+monthly_new_vs_returning = on_folder(cohort.monthly_new_vs_returning)
+channel_quality = on_folder(channel.channel_quality)
+channel_monthly_acquisition = on_folder(channel.channel_monthly_acquisition)
+funnel_by_device = on_folder(funnel.funnel_by_device)
+funnel_by_channel = on_folder(funnel.funnel_by_channel)
+device_channel_funnel = on_folder(funnel.device_channel_funnel)
+funnel_pct_long = on_folder(funnel.funnel_pct_long)
+lost_checkout_opportunity = on_folder(funnel.lost_checkout_opportunity)
+abandoned_checkouts = on_folder(funnel.abandoned_checkouts)
+session_summary = on_folder(funnel.session_summary)
+rfm_customers = on_folder(rfm.rfm_customers)
+rfm_segment_summary = on_folder(rfm.rfm_segment_summary)
+winback_range = on_folder(rfm.winback_range)
+category_performance = on_folder(product.category_performance)
+return_rate_flag = on_folder(product.return_rate_flag)
+product_performance = on_folder(product.product_performance)
+category_monthly_revenue = on_folder(product.category_monthly_revenue)
+order_lines_enriched = on_folder(product.order_lines_enriched)
+revenue_concentration = on_folder(product.revenue_concentration)
+customer_deciles = on_folder(product.customer_deciles)
+active_customers_approx = on_folder(approx.active_customers_approx)
+order_value_quantiles_approx = on_folder(approx.order_value_quantiles_approx)
+revenue_decile_bounds_approx = on_folder(approx.revenue_decile_bounds_approx)
+customer_profile = on_folder(profile.customer_profile)
+products_bought_together = on_folder(baskets.products_bought_together)
+last_touch_revenue = on_folder(attribution.last_touch_revenue)
+rfm_segment_migration = on_folder(rfm.rfm_segment_migration)
 
 
 def inject_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Test copy of the clickstream with deterministic double-fired events added."""
     return quality.inject_duplicate_events(Shop.from_parquet(spark, folder).web_events)
+
+
+def checkout_abandonment_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Abandoned checkouts by the category of the product that the session viewed last."""
+    return funnel.checkout_abandonment_by_product(Shop.from_parquet(spark, folder), read_product_views(spark, folder))

@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw shop tables, in declared column order."""
+"""Declared schemas of the five raw shop tables and of the page views, in declared column order."""
 
 from __future__ import annotations
 
@@ -45,6 +45,13 @@ WEB_EVENTS = T.StructType([
     T.StructField("traffic_channel", T.StringType()),
 ])
 
+PRODUCT_VIEWS = T.StructType([
+    T.StructField("view_id", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("viewed_at", T.TimestampNTZType()),
+    T.StructField("product_id", T.LongType()),
+])
+
 # table name -> (schema, primary key column)
 TABLES: dict[str, tuple[T.StructType, str]] = {
     "customers": (CUSTOMERS, "customer_id"),

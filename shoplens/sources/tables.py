@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.sources.schemas import TABLES, check_schema
+from shoplens.sources.schemas import PRODUCT_VIEWS, TABLES, check_schema
 
 
 def read_table(spark: SparkSession, folder: str, name: str, check: bool = False) -> DataFrame:
@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, folder: str, name: str, check: bool = False)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_product_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The product pages opened in web sessions, from ``{folder}/product_views.parquet``."""
+    return spark.read.schema(PRODUCT_VIEWS).parquet(os.path.join(folder, "product_views.parquet"))
+
+
 @dataclass
 class Shop:
     """The five raw tables of one shop, as lazy DataFrames."""
