@@ -3,12 +3,8 @@
 Tables are Parquet folders. Row counts of a write are taken with
 ``DataFrame.observe`` during the write itself, so no second job re-reads the data.
 
-:class:`KeyedTable` gives MERGE-like upserts on plain Parquet: the table is
-partitioned by a coarse column (a month, a day), a merge rewrites only the
-partitions that hold incoming keys or their earlier rows, and Spark's dynamic
-partition overwrite swaps those partitions at job commit. Merges are idempotent
-(replaying a batch leaves the table unchanged), which makes them safe to rerun
-after an interruption.
+:class:`KeyedTable` gives MERGE-like upserts on plain Parquet: a merge appends its rows
+under the next batch number, and reading takes each key's latest row.
 """
 
 from __future__ import annotations
@@ -146,4 +142,8 @@ class KeyedTable:
             changes = changes.unionByName(gone.withColumn("_removed", F.lit(True)), allowMissingColumns=True)
         stored = table_exists(self.spark, self.path)
         last = self.spark.read.parquet(self.path).agg(F.max("_batch")).first()[0] if stored else None
-        changes.withColumn("_batch", F.lit((last or 0) + 1).cast("long")).write.mode("append").parquet(self.path)
+        self.log(changes, (last or 0) + 1)
+
+    def log(self, changes: DataFrame, batch: int) -> None:
+        """Append rows, with ``_removed`` true where a key goes, under a batch number above all earlier ones."""
+        changes.withColumn("_batch", F.lit(batch).cast("long")).write.mode("append").parquet(self.path)
