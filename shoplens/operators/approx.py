@@ -54,7 +54,8 @@ def revenue_decile_bounds_approx(shop: Shop) -> DataFrame:
     1 - b / 10. customers_above is exact: one pass compares every customer with the
     nine cuts of a single-row sketch result.
     """
-    rev = customer_revenue(shop).filter(F.col("revenue").isNotNull())
+    # read twice, so the customers' sums are kept
+    rev = customer_revenue(shop).filter(F.col("revenue").isNotNull()).checkpoint()
     fractions = [1.0 - b / 10.0 for b in range(1, 10)]
     cuts = rev.agg(F.percentile_approx("revenue", fractions, QUANTILE_ACCURACY).alias("_cuts"))
     # the sketch result is one row, so the broadcast is bounded

@@ -45,6 +45,7 @@ order_status_mix = on_folder(kpi.order_status_mix)
 region_monthly_kpis = on_folder(kpi.region_monthly_kpis)
 cohort_retention = on_folder(cohort.cohort_retention)
 cohort_retention_by_channel = on_folder(cohort.cohort_retention_by_channel)
+cohort_retention_by_region = on_folder(cohort.cohort_retention_by_region)
 cohort_sizes = on_folder(cohort.cohort_sizes)
 cohort_matrix = on_folder(cohort.cohort_matrix)
 cohort_revenue_curve = on_folder(cohort.cohort_revenue_curve)
