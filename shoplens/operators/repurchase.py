@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +42,18 @@ def state_at(day: dt.date, window: int) -> Column:
     )
 
 
+def fitted_probability(model: PipelineModel) -> Column:
+    """The fitted formula as an expression, so that scoring runs in Spark's generated code."""
+    channels, fit = model.stages[0].labels, model.stages[-1]
+    weights = [float(w) for w in fit.coefficients.toArray()]
+    total = F.lit(fit.intercept)
+    for name, weight in zip(FEATURES, weights):
+        total += F.col(name) * weight
+    for channel, weight in zip(channels, weights[len(FEATURES):]):
+        total += F.when(F.col("channel") == channel, weight).otherwise(0.0)
+    return 1 / (1 + F.exp(-total))
+
+
 def repurchase_scores(shop: Shop, params: Params = DEFAULT) -> DataFrame:
     """Each customer's probability of another order within ``repeat_days`` of ``score_date``, and whether it came.
 
@@ -65,4 +76,4 @@ def repurchase_scores(shop: Shop, params: Params = DEFAULT) -> DataFrame:
         VectorAssembler(inputCols=[*FEATURES, "channel_flags"], outputCol="features"),
         LogisticRegression(labelCol="label", regParam=1e-4),
     ]).fit(past.withColumn("label", F.col("reordered").cast("double")))
-    return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("probability"), "reordered")
+    return now.select("customer_id", fitted_probability(model).alias("probability"), "reordered")
