@@ -130,6 +130,13 @@ class KeyedTable:
         """Current rows of ``keys``."""
         return self.match(self.read(), keys)
 
+    def history(self, keys: DataFrame) -> DataFrame:
+        """All rows that ``keys`` have ever had, the current ones included."""
+        if not table_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        logged = self.spark.read.parquet(self.path).where("not _removed")
+        return self.match(logged.select(*self.schema.names), keys)
+
     def replace(self, new_rows: DataFrame, replaced_keys: DataFrame | None = None) -> None:
         """Make the rows of ``replaced_keys`` (default: the keys of ``new_rows``) equal ``new_rows``.
 

@@ -2,7 +2,11 @@
 
 import datetime as dt
 
-from shoplens.plans.merges import orders_upsert
+import pytest
+from made_shop import made_shop
+
+from shoplens.operators import kpi, views
+from shoplens.plans.merges import customer_summary_merge, monthly_kpis_incremental, orders_table, orders_upsert
 from shoplens.sources.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.sources.sinks import KeyedTable
 from shoplens.streaming.clickstream import session_summary_stream
@@ -32,3 +36,15 @@ def test_late_events_count(spark, scratch):
     spark.createDataFrame([event(2, 1, "session_start")], WEB_EVENTS).write.mode("append").parquet(f"{scratch}/in")
     (row,) = run()
     assert (row.events, row.started_at, row.has_start, row.has_purchase) == (2, dt.datetime(2025, 5, 1), True, True)
+
+
+@pytest.mark.parametrize("merge, report", [(monthly_kpis_incremental, kpi.monthly_kpis), (customer_summary_merge, views.v_customer_summary)])
+def test_merge_again_after_it_broke_off(spark, scratch, merge, report):
+    """The orders were stored, the table made from them was not; one order changes its month, one its customer."""
+    shop = made_shop(spark)
+    changed = spark.createDataFrame([(21, 2, dt.date(2024, 6, 20), "Completed"), (40, 5, dt.date(2025, 3, 1), "Completed")], SHOP_ORDERS)
+    merge(spark, [shop.shop_orders], shop, scratch)
+    orders_table(spark, f"{scratch}/orders").replace(changed)
+    found = merge(spark, [changed], shop, scratch)
+    wanted = report(shop.replace(shop_orders=orders_upsert(spark, [shop.shop_orders, changed], f"{scratch}/all")))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
