@@ -27,6 +27,8 @@ GROUPS = 64
 FANOUT = 32
 #: Points that are put into one tree; more are split into blocks, and each two blocks meet.
 TREE_POINTS = 20_000
+#: Bytes of text whose sets are made at once, where nothing is counted over a slice.
+SLICE_BYTES = 1 << 19
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,13 +96,13 @@ def shingle_sets(documents: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
+            for ids, data, offsets in tx.slices(pa.array(np.arange(batch.num_rows)), batch["text"]):
                 hashes, _, first = _sets(data, offsets)
                 values, times = np.unique(hashes, return_counts=True)
                 often = times >= FREQUENT_IN_SLICE
                 none = [None] * (len(ids) - 1)
                 yield pa.record_batch({
-                    "doc_id": pa.array(ids), "n_shingles": pa.array(np.diff(first)), "set_id": pa.array(_names(hashes, first)),
+                    "doc_id": batch["doc_id"].take(pa.array(ids)), "n_shingles": pa.array(np.diff(first)), "set_id": pa.array(_names(hashes, first)),
                     "cells": pa.array(_cells(hashes, first), pa.binary()),
                     "shingles": pa.array([*none, values[often].view(np.int64)], pa.list_(pa.int64())), "times": pa.array([*none, times[often]], pa.list_(pa.int64())),
                 })
@@ -117,7 +119,7 @@ def _meeting_points(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a task sends each set once, however many copies it has
         for batch in batches:
-            for _, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
+            for _, data, offsets in tx.slices(batch["doc_id"], batch["text"], SLICE_BYTES):
                 hashes, owner, first = _sets(data, offsets)
                 names = _names(hashes, first)
                 fresh = np.zeros(len(names), bool)
@@ -172,7 +174,7 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """set_id and members (sorted hashes) of the documents whose doc_id is wanted, and of a few more."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in tx.slices(batch["doc_id"], batch["text"]):
+            for _, data, offsets in tx.slices(batch["doc_id"], batch["text"], SLICE_BYTES):
                 hashes, _, first = _sets(data, offsets)
                 yield pa.record_batch({
                     "set_id": pa.array(_names(hashes, first)),
@@ -305,7 +307,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     the hub with which it shares most, which connects most copies at a cost that grows with their
     number only. Then R-trees of group counts find all pairs between what isn't connected yet
     whose summed coordinate minima allow a link, and the whole sets decide. Rows with the same
-    doc_id count by their texts.
+    doc_id count by their texts. Rows without one link others, but lend no group its name.
     """
     rows = stored(shingle_sets(documents))
     total = rows.count()
@@ -335,6 +337,10 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The document with the least doc_id of each group, with all columns; repeated rows count once."""
+    """The document with the least doc_id of each group, with all columns; repeated rows count once.
+
+    Documents without a doc_id stay, one of each text.
+    """
     kept = similar_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*documents.columns)
+    named = documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    return named.union(documents.where("doc_id is null")).dropDuplicates(["doc_id", "text"])

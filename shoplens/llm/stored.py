@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 #: Spark removes a query's shuffle files once the query has ended.
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: What goes to a Python worker at once; executors hold several such batches outside their heap.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -18,10 +20,13 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     target = f"{spark.sparkContext.getCheckpointDir()}/rows-{uuid.uuid4().hex}"
-    before = spark.conf.get(_CLEAN_UP)
-    spark.conf.set(_CLEAN_UP, "true")
+    wanted = {_CLEAN_UP: "true", _BATCH_BYTES: "4m"}
+    before = {name: spark.conf.get(name) for name in wanted}
     try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
         rows.write.option("compression", "zstd").parquet(target)
     finally:
-        spark.conf.set(_CLEAN_UP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(target)

@@ -71,3 +71,12 @@ def test_chains_of_copies_and_shared_passages(spark, monkeypatch, points):
 def test_components_of_a_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(99, 98), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {i: 0 for i in range(1, 51)} | {99: 98}
+
+
+def test_documents_without_an_id(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = spark.createDataFrame([(None, text), (3, text), (5, text), (None, "other"), (None, "other"), (7, None)], "doc_id long, text string")
+    groups = sorted(((r.doc_id or 0), r.n_shingles, r.component_id) for r in similar.similar_groups(rows).collect() if r.doc_id)
+    assert groups == [(3, 6, 3), (5, 6, 3), (7, 0, 7)]
+    kept = {(r.doc_id, r.text) for r in similar.one_of_each_group(rows).collect()}
+    assert kept == {(3, text), (7, None), (None, text), (None, "other")}
