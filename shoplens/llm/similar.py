@@ -50,7 +50,7 @@ def _names(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _cells(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
-    """Each set's counts in GROUPS groups (4 bytes each), and a bit for each of 2 to 4 times as many cells as it has shingles: whether it has one there."""
+    """Each set's counts in GROUPS groups (4 bytes each, all lowest bytes first, which compresses well), and a bit for each of 2 to 4 times as many cells as it has shingles: whether it has one there."""
     size = np.diff(first)
     cells = np.maximum(GROUPS, 2 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     starts = np.cumsum(cells) - cells
@@ -58,7 +58,7 @@ def _cells(hashes: np.ndarray, first: np.ndarray) -> list[bytes]:
     held[np.repeat(starts, size) + (hashes & np.repeat(cells - 1, size).astype(np.uint64)).astype(np.int64)] = 1
     packed = np.packbits(held, bitorder="little").tobytes()
     group = np.repeat(np.arange(len(size)) * GROUPS, size) + (hashes % np.uint64(GROUPS)).astype(np.int64)
-    counts = np.bincount(group, minlength=len(size) * GROUPS).astype("<u4").reshape(-1, GROUPS)
+    counts = np.bincount(group, minlength=len(size) * GROUPS).astype("<u4").view(np.uint8).reshape(-1, GROUPS, 4).swapaxes(1, 2)
     return [n.tobytes() + packed[a // 8 : (a + c) // 8] for n, a, c in zip(counts, starts.tolist(), cells.tolist(), strict=True)]
 
 
@@ -67,7 +67,8 @@ class Points:
 
     def __init__(self, cells: list[bytes]):
         self.bits = [np.frombuffer(c, np.uint64, offset=4 * GROUPS) for c in cells]
-        self.counts = np.array([np.frombuffer(c, "<u4", GROUPS) for c in cells]).astype(np.int32).reshape(-1, GROUPS)
+        counts = np.array([np.frombuffer(c, np.uint8, 4 * GROUPS) for c in cells], np.uint8).reshape(-1, 4, GROUPS)
+        self.counts = np.ascontiguousarray(counts.swapaxes(1, 2)).view("<u4").astype(np.int32).reshape(-1, GROUPS)
         self.size = self.counts.sum(1)
 
     def share(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
