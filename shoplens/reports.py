@@ -12,7 +12,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, attribution, baskets, channel, cohort, funnel, kpi, product, profile, quality, repurchase, rfm, views
+from shoplens.operators import approx, attribution, baskets, channel, cohort, funnel, kpi, product, profile, quality, reorder, repurchase, rfm, views
 from shoplens.sources.tables import Shop, read_product_views
 
 Report = Callable[[SparkSession, str], DataFrame]
@@ -80,6 +80,10 @@ customer_profile = on_folder(profile.customer_profile)
 products_bought_together = on_folder(baskets.products_bought_together)
 last_touch_revenue = on_folder(attribution.last_touch_revenue)
 rfm_segment_migration = on_folder(rfm.rfm_segment_migration)
+revenue_bridge = on_folder(product.revenue_bridge)
+dashboard_kpis = on_folder(product.dashboard_kpis)
+reorder_curve = on_folder(reorder.reorder_curve)
+winback_holdout = on_folder(rfm.winback_holdout)
 repurchase_scores = on_folder(repurchase.repurchase_scores)
 
 

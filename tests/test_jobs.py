@@ -4,10 +4,12 @@ import csv
 import glob
 
 import pytest
-from made_shop import D, ROWS, VIEWS, at, made_shop
+from made_shop import ROWS, VIEWS, at, made_shop, product_views
 
-from shoplens.plans import refresh, run_all
-from shoplens.sources.schemas import PRODUCT_VIEWS, WEB_EVENTS
+from shoplens.plans import erase, refresh, run_all
+from shoplens.plans.published import folder_of
+from shoplens.sources.schemas import PRODUCT_VIEWS, TABLES, WEB_EVENTS
+from shoplens.sources.tables import Shop
 from shoplens.streaming.reminders import cart_reminders_stream
 
 
@@ -87,3 +89,19 @@ def test_reminders_follow_both_streams(spark, scratch):
     late = (90, "a", 1, at(1, 4, 0), "begin_checkout", "Mobile", "Email")
     assert arrive([purchases[-1], purchases[-1], late], [(9, "a", at(1, 6, 0), 77)]) == {("a", 1, at(1, 4, 0), 77, None, None)}
     assert arrive([], []) == {("a", 1, at(1, 4, 0), 77, None, None)}
+
+
+def test_erased_customers(spark, scratch):
+    shop, views = made_shop(spark), product_views(spark)
+    counts = lambda rows: {r.table_name: (r.rows_kept, r.rows_erased) for r in rows.collect()}
+    found = counts(erase.erase_customers_to(spark, shop, views, scratch))
+    assert found == {"customers": (4, 1), "shop_orders": (12, 1), "order_items": (14, 1), "web_events": (16, 1), "product_views": (7, 1)}
+    # Session b is made customer 1's by one of its events; its anonymous ones go too. Customer 77 is not there.
+    shop.web_events = shop.web_events.union(spark.createDataFrame([(99, "b", 1, at(2, 1, 9), "search", "Desktop", "Referral")], WEB_EVENTS))
+    gone = spark.createDataFrame([(1,), (77,)], "customer_id long")
+    found = counts(erase.erase_customers_to(spark, shop, views, scratch, gone))
+    assert found == {"customers": (4, 1), "shop_orders": (10, 3), "order_items": (11, 4), "web_events": (8, 10), "product_views": (3, 5)}
+    folder = folder_of(spark, scratch, "customers")
+    left = Shop(**{name: spark.read.parquet(f"{folder}/{name}") for name in TABLES if name != "products"}, products=shop.products)
+    again = counts(erase.erase_customers_to(spark, left, spark.read.parquet(f"{folder}/product_views"), scratch, gone))
+    assert again == {name: (kept, 0) for name, (kept, _) in found.items()}

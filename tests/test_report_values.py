@@ -1,13 +1,18 @@
 """Every report over the made-up shop, with all rows worked out by hand."""
 
 import datetime as dt
+import itertools
+import math
+from collections import Counter, defaultdict
 
 import pytest
+from conftest import data_dir
 from made_shop import D, at, made_shop, product_views
 
-from shoplens.operators import approx, attribution, baskets, channel, cohort, funnel, kpi, product, profile, quality, rfm, views
+from shoplens.operators import approx, attribution, baskets, channel, cohort, funnel, kpi, product, profile, quality, reorder, rfm, views
 from shoplens.params import Params
 from shoplens.plans import builds
+from shoplens.sources.tables import Shop
 
 JAN, FEB, APR = D(2024, 1, 1), D(2024, 2, 1), D(2024, 4, 1)
 FEB25, MAR25, APR25 = D(2025, 2, 1), D(2025, 3, 1), D(2025, 4, 1)
@@ -121,6 +126,12 @@ WANTED = {
     ],
     attribution.last_touch_revenue: [("Email", 4, 2, 79.5, 79.9), ("Paid Search", 1, 1, 20.0, 20.1), (None, 1, 1, 0.0, 0.0)],
     baskets.products_bought_together: [(1, 2, 1, 3, 4, 0.5)],
+    product.revenue_bridge: [
+        (JAN, "reported", 3, 49.5), (JAN, "test_account", 1, 10.0), (FEB, "returned", 1, 30.0), (D(2024, 3, 1), "unknown_customer", 1, 10.0),
+        (APR, "reported", 1, 30.0), (D(2024, 5, 1), "cancelled", 1, 10.0), (FEB25, "reported", 1, 0.0), (MAR25, "other_status", 1, 10.0),
+        (MAR25, "reported", 1, 20.0), (MAR25, "unknown_product", 1, 99.0), (MAR25, "returned", 1, 10.0), (APR25, "reported", 1, 0.0), (None, "unknown_order", 1, 10.0),
+    ],
+    reorder.reorder_curve: [("Email", 0, 2, 1, 0.5), ("Paid Search", 79, 1, 1, 1.0), ("Referral", 0, 1, 1, 1.0)],
     approx.active_customers_approx: [
         (JAN, 1, 1), (FEB, 0, 1), (D(2024, 3, 1), 1, 0), (APR, 1, 1), (D(2024, 5, 1), 0, 0), (FEB25, 0, 1), (MAR25, 1, 2), (APR25, 0, 1),
     ],
@@ -191,3 +202,39 @@ def test_last_touch_ties_and_days(spark):
     rows = attribution.last_touch_revenue(made_shop(spark, web_events=events)).collect()
     # two orders on January 5th: s3 starts with s2 and has the larger id; the order of 2025 goes to s9, without a value
     assert in_order(rows) == in_order([("Affiliate", 2, 1, 49.5, 49.7), ("Paid Social", 1, 1, 0.0, 0.0), (None, 3, 3, 50.0, 50.3)])
+
+
+def test_any_sql_over_the_views(spark, shop):
+    builds.register_views(shop)
+    assert in_order(spark.sql(builds.REGIONS).collect()) == [("East", 2, 2, 1, 1), ("West", 2, 4, 0, 2)]
+
+
+@pytest.mark.parametrize("folder", ["made", "sf0.001"])
+def test_dashboard_has_all_subtotals(spark, shop, folder):
+    shop = shop if folder == "made" else Shop.from_parquet(spark, data_dir(folder))
+    columns = ["order_month", "region", "acquisition_channel", "category"]
+    wanted = defaultdict(lambda: (set(), set(), [], []))
+    for r in product.order_lines_enriched(shop).where("status = 'Completed'").collect():
+        values = r.order_date.replace(day=1), r.region, r.acquisition_channel, r.category
+        for level in itertools.product([True, False], repeat=4):
+            orders, customers, value, profit = wanted[tuple(v if there else None for v, there in zip(values, level, strict=True))]
+            orders.add(r.order_id)
+            customers.add(r.customer_id)
+            if r.line_value is not None:
+                value.append(r.line_value)
+                profit.append(r.line_value - r.line_cost)
+    rows = product.dashboard_kpis(shop).collect()
+    found = {tuple(r[c] for c in columns): tuple(r)[4:] for r in rows}
+    assert len(found) == len(rows)
+    assert found == {k: (len(o), len(c), pytest.approx(math.fsum(v), abs=1e-6), pytest.approx(math.fsum(p), abs=1e-6)) for k, (o, c, v, p) in wanted.items()}
+
+
+def test_holdout_of_like_make_up(spark):
+    shop = Shop.from_parquet(spark, data_dir("sf0.01"))
+    split = lambda s, seed=1: {r.customer_id: tuple(r)[1:] for r in rfm.winback_holdout(s, seed=seed).collect()}
+    groups = split(shop)
+    assert groups.keys() == {r.customer_id for r in rfm.rfm_customers(shop).collect() if r.segment == RISK}
+    sizes, held = Counter(g[:2] for g in groups.values()), Counter(g[:2] for g in groups.values() if g[2] == "holdout")
+    assert all(n // 5 <= held[g] <= -(-n // 5) for g, n in sizes.items())
+    assert len(groups) // 5 <= held.total() <= -(-len(groups) // 5)
+    assert split(shop.replace(shop_orders=shop.shop_orders.repartition(5))) == groups != split(shop, seed=2)
