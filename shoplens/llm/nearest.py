@@ -83,9 +83,12 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     begins = np.concatenate([[0], ends[:-1]])
     for at in range(0, len(queries), 500):
         scores = queries[at : at + 500] @ distinct.T
-        near = min(count + 1, len(distinct))
-        found = np.argpartition(-scores, near - 1, axis=1)[:, :near]
-        for q, chosen in zip(range(at, at + len(scores)), found, strict=True):
+        # All that come up to the last place stay, as ids decide between equal scores; the products above are rounded.
+        place = max(len(distinct) - count - 1, 0)
+        least = np.partition(scores, place, axis=1)[:, place]
+        least -= 1e-9 * np.abs(scores).max(1)
+        for q, own_scores, enough in zip(range(at, at + len(scores)), scores, least, strict=True):
+            chosen = np.flatnonzero(own_scores >= enough)
             exact = (distinct[chosen] * queries[q]).sum(1)
             own = [ids[members[begins[c] : min(ends[c], begins[c] + count + 1)]] for c in chosen]
             each = np.repeat(exact, [len(x) for x in own])

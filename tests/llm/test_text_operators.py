@@ -227,3 +227,11 @@ def test_packing_keeps_every_byte_and_no_conflicts(documents):
             end += r["size"]
         assert end <= packing.CAPACITY
         assert len({texts[r.doc_id]["source"] for r in rows}) == len(rows) == len({texts[r.doc_id]["text"] for r in rows})
+
+
+def test_equal_scores_go_to_smaller_ids(spark):
+    # All vectors differ, and all but the last have the product 1 with the query.
+    rows = [(i, [1.0] + [float(k == i % 50) * (1 + i // 50) for k in range(50)]) for i in range(1, 200)] + [(0, [1.0] + [0.0] * 50), (200, [2.0] + [0.0] * 50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    found = {r["rank"]: (r.vec_id, r.score) for r in nearest.nearest_vectors(table, F.col("vec_id") == 0).collect()}
+    assert found == {1: (200, 2.0)} | {i + 1: (i, 1.0) for i in range(1, 20)}
