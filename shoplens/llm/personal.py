@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.columns import using
+
 #: A context must hold identifiers in this share of its places, and for so many different ones, to find new ones.
 MIN_CONFIDENCE = 0.5
 MIN_INSTANCES = 5
@@ -154,6 +156,7 @@ def personal_data_report(documents: DataFrame) -> DataFrame:
     return rows.select("doc_id", *[F.coalesce(f"n_{k}", F.lit(0)).cast("long").alias(f"n_{k}") for k in KINDS], F.sha2(text("by_form"), 256).alias("base_sha256"), text("all").alias("spans"))
 
 
+@using("doc_id", "text", "n_chars")
 def mask_personal_data(documents: DataFrame) -> DataFrame:
     """The documents with each piece of personal data replaced by its kind in angle brackets.
 

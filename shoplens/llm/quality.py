@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as tx
+from shoplens.llm.columns import using
 
 #: A text with fewer words is rejected, and isn't compared with its language.
 MIN_WORDS = 50
@@ -197,6 +198,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text", "lang").mapInArrow(judge, schema)
 
 
+@using("doc_id", "text", "lang")
 def readable(documents: DataFrame) -> DataFrame:
     """The documents that `judge_documents` keeps, with all columns; each row is judged by its own text."""
     named = F.xxhash64("doc_id", "text", "lang")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from shoplens.llm import text as tx
+from shoplens.llm.columns import using
 from shoplens.llm.membership import maybe_among
 from shoplens.llm.stored import stored
 from shoplens.llm.suffixes import common_prefixes, suffix_array
@@ -71,7 +72,7 @@ def _all_pieces(documents: DataFrame) -> DataFrame:
                 place = (_checks(data, offsets)[owner] << _STARTS + _WINDOWS) | (starts - offsets[owner] << _WINDOWS) | (windows - 1)
                 yield pa.record_batch({"anchor": pa.array(anchor), "piece": pa.array(piece), "doc_id": pa.array(ids[owner]), "place": pa.array(place)})
 
-    return documents.select("doc_id", "text").mapInArrow(read, "anchor long, piece long, doc_id long, place long")
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(read, "anchor long, piece long, doc_id long, place long")
 
 
 def _cut_out(documents: DataFrame, marks: DataFrame) -> DataFrame:
@@ -191,7 +192,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """The documents with `starts` and `ends` (arrays of long): maximal runs of repeated bytes of each text.
 
     A byte is repeated if a string of LENGTH bytes over it also starts in a document with a
-    smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other.
+    smaller doc_id. A null text is empty. Rows with the same doc_id don't count for each other, and
+    those without one take no part.
     """
     return _with_spans(documents, lambda batch: batch, _spans_schema(documents))
 
@@ -214,6 +216,7 @@ def repeats_report(documents: DataFrame) -> DataFrame:
     return _with_spans(documents.select("doc_id", "text"), report, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+@using("doc_id", "text", "n_chars")
 def without_repeats(documents: DataFrame) -> DataFrame:
     """The documents without their repeated bytes; those of which nothing is left go.
 

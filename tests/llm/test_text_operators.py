@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, nearest, packing, personal, quality, sharding, urls
+from shoplens.llm import bpe, nearest, packing, personal, quality, repeats, sharding, urls
 from shoplens.llm.queries import VOCABULARY
 
 #: Made up for these tests, the identifiers included.
@@ -235,3 +235,16 @@ def test_equal_scores_go_to_smaller_ids(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     found = {r["rank"]: (r.vec_id, r.score) for r in nearest.nearest_vectors(table, F.col("vec_id") == 0).collect()}
     assert found == {1: (200, 2.0)} | {i + 1: (i, 1.0) for i in range(1, 20)}
+
+
+@pytest.mark.parametrize("step", [quality.readable, repeats.without_repeats, personal.mask_personal_data], ids=lambda step: step.__name__)
+def test_columns_of_any_name_and_rows_without_id(spark, step):
+    # A made-up text, long enough to pass as readable, with an invented address.
+    text = " ".join(f"word{i}" for i in range(60)) + " a@b.example"
+    extra = "starts string, ends int, text_hash string, _name string, kept boolean, `a.b` int, start long, kind string"
+    rows = [(i, t, "en", "s", i or 0, "h", "n", None, 3, 4, "k") for i, t in [(1, text), (None, f"{text} again"), (3, None), (4, text[:300] + " other words")]]
+    table = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {extra}")
+    found = step(table)
+    assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in table.schema]
+    others = {tuple(r)[3:] for r in found.collect()}
+    assert others and others <= {r[3:] for r in rows}
