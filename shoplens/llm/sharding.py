@@ -3,62 +3,81 @@
 from __future__ import annotations
 
 import heapq
+from collections import Counter
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: So many bundles of small groups are placed as one item each; at most as many large groups again.
-BUNDLES = 8192
-#: Rows of an item are numbered in so many parts, so that a large group isn't numbered by one task.
-PARTS = 8
+from shoplens.llm.stored import stored
+from shoplens.operators.ranking import numbered
 
+#: Groups with a larger share of the whole size than one in so many are matched with their rows by broadcast.
+LARGE = 8192
 
-def longest_first(sizes: dict[int, int], shards: int) -> dict[int, int]:
-    """Shard of each item: items go, largest first, to the shard with the least load."""
+
+def longest_first(sizes: dict[int, int], shards: int) -> dict[int, Counter[int]]:
+    """How many items of each size each shard gets, for the number of items of each size (above 0).
+
+    Items go, largest first, to the shard with the least load; of equal loads, to the first shard.
+    Many items of one size are placed at once: they fill all shards up to a level, and only the few
+    that are left go one by one.
+    """
     loads = [(0, shard) for shard in range(shards)]
     placed = {}
-    for item, size in sorted(sizes.items(), key=lambda x: (-x[1], x[0])):
-        load, shard = heapq.heappop(loads)
-        placed[item] = shard
-        heapq.heappush(loads, (load + size, shard))
+    for size, count in sorted(sizes.items(), reverse=True):
+        given: Counter[int] = Counter()
+        if count > shards:
+            # A shard takes items for as long as its load is below the level.
+            taken = lambda level: [max(0, -((load - level) // size)) for load, _ in loads]
+            low, high = loads[0][0], loads[0][0] + size * count + 1
+            while high - low > 1:
+                middle = (low + high) // 2
+                low, high = (middle, high) if sum(taken(middle)) <= count else (low, middle)
+            given.update({shard: n for (_, shard), n in zip(loads, taken(low), strict=True) if n})
+            loads = [(load + given[shard] * size, shard) for load, shard in loads]
+            heapq.heapify(loads)
+        for _ in range(count - given.total()):
+            load, shard = loads[0]
+            given[shard] += 1
+            heapq.heapreplace(loads, (load + size, shard))
+        placed[size] = given
     return placed
 
 
 def balanced_shards(rows: DataFrame, key: str, group: str, size: str, shards: int) -> DataFrame:
     """`rows` with shard (int) and slot (long), the row's place in its shard, without gaps from 0.
 
-    Rows equal in `group` (a long, not null) go to one shard; `key` tells rows apart. Groups of
-    more than 1/BUNDLES of all bytes are placed one by one, the others in BUNDLES bundles by
-    their hash. So the driver places at most 2 * BUNDLES items, however many groups there are.
-    An empty table gives no rows.
+    Rows equal in `group` (a long, not null) go to one shard; `key` orders the rows of a shard, and
+    `size` is above 0. Groups go, largest first, to the shard with the least load. The driver holds
+    the distinct sizes of groups and how many groups have each, not the groups. An empty table
+    gives no rows.
     """
-    spark = rows.sparkSession
-    rows = rows.checkpoint()
+    rows = stored(rows)
     total = rows.agg(F.sum(size)).first()[0] or 0
-    groups = rows.groupBy(F.col(group).alias("_g")).agg(F.sum(size).alias("_size"))
-    large = sorted(r._g for r in groups.where(F.col("_size") > total / BUNDLES).select("_g").collect())
-    singles = F.broadcast(spark.createDataFrame([(g, -1 - i) for i, g in enumerate(large)], "_g long, _single int"))
-    parted = (
-        rows.withColumn("_g", F.col(group))
-        .join(singles, "_g", "left")
-        .withColumn("_item", F.coalesce("_single", F.pmod(F.xxhash64("_g"), F.lit(BUNDLES)).cast("int")))
-        .withColumn("_part", F.pmod(F.xxhash64(key), F.lit(PARTS)).cast("int"))
-        .drop("_g", "_single")
-    )
-    counted = parted.groupBy("_item", "_part").agg(F.sum(size).alias("_size"), F.count("*").alias("_rows")).collect()
-    sizes: dict[int, int] = {}
-    for r in counted:
-        sizes[r._item] = sizes.get(r._item, 0) + r._size
+    groups = numbered(rows.groupBy(F.col(group).alias("_g")).agg(F.sum(size).alias("_size")), [F.desc("_size"), "_g"], "_at")
+    sizes = {r["_size"]: r["count"] for r in groups.groupBy("_size").count().collect()}
     placed = longest_first(sizes, shards)
-    ends = [0] * shards
-    starts = []
-    for r in sorted(counted, key=lambda r: (r._item, r._part)):
-        shard = placed[r._item]
-        starts.append((r._item, r._part, shard, ends[shard]))
-        ends[shard] += r._rows
-    places = F.broadcast(spark.createDataFrame(starts, "_item int, _part int, shard int, _start long"))
-    place = F.row_number().over(Window.partitionBy("_item", "_part").orderBy(key)) - 1
-    return parted.withColumn("_n", place).join(places, ["_item", "_part"]).withColumn("slot", F.col("_start") + F.col("_n")).drop("_item", "_part", "_start", "_n")
+    # Groups of one size follow one another; each shard takes a run of them, up to the place in `ends`.
+    order = sorted(placed, reverse=True)
+    firsts = accumulate((sizes[s] for s in order), initial=1)
+    runs = pa.table({
+        "_size": pa.array(order, pa.int64()), "_first": pa.array(list(firsts)[: len(order)], pa.int64()),
+        "_ends": pa.array([list(accumulate(placed[s].values())) for s in order], pa.list_(pa.int64())),
+        "_shards": pa.array([list(placed[s]) for s in order], pa.list_(pa.int32())),
+    })
+    place = F.col("_at") - F.col("_first")
+    run = F.size(F.filter("_ends", lambda end: end <= place))
+    homes = stored(groups.join(rows.sparkSession.createDataFrame(runs), "_size").select("_g", "_size", F.get("_shards", run).alias("shard")))
+    # A group with many rows isn't gathered in one task: there are fewer than LARGE such groups, and all tasks get them.
+    large = F.broadcast(homes.where(F.col("_size") > total / LARGE).select("_g", "shard"))
+    small = homes.where(F.col("_size") <= total / LARGE).select("_g", "shard")
+    keyed = rows.withColumn("_g", F.col(group))
+    dealt = keyed.join(large, "_g").unionByName(keyed.join(large, "_g", "left_anti").join(small, "_g")).drop("_g")
+    counts = {r["shard"]: r["count"] for r in dealt.groupBy("shard").count().collect()}
+    before = F.array(*map(F.lit, accumulate((counts.get(s, 0) for s in range(shards - 1)), initial=0)))
+    return numbered(dealt, ["shard", key], "_at").withColumn("slot", F.col("_at") - 1 - F.get(before, F.col("shard"))).drop("_at")
 
 
 def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
