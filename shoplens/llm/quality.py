@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import text as tx
 from shoplens.llm.columns import using
+from shoplens.llm.stored import stored
 
 #: A text with fewer words is rejected, and isn't compared with its language.
 MIN_WORDS = 50
@@ -19,8 +20,11 @@ MAX_REPEATED = 50
 #: Largest Jensen-Shannon distances (0 to 1) from the language's character classes and common words.
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.45
-#: Common words of a language that the histograms tell apart.
+#: Common words of a language that the histograms tell apart, and the least share of all its words that each has.
 COMMON_WORDS = 40
+COMMON_SHARE = 0.001
+#: Bytes of text that are read at once.
+SLICE_BYTES = 1 << 19
 
 #: Class of each byte: lower case, upper case, digit, sentence mark, symbol, white space, control, begin of a longer character; -1 within one.
 _CLASSES = 8
@@ -112,49 +116,82 @@ def divergence(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slice by slice, each language with its texts' characters by class, and all their words with each one's share of its text.
+
+    Texts of fewer than MIN_WORDS words are left out.
+    """
+    for batch in batches:
+        langs = batch["lang"].fill_null("").to_numpy(zero_copy_only=False)
+        for rows, data, offsets in tx.slices(pa.array(range(batch.num_rows)), batch["text"], SLICE_BYTES):
+            starts, ends, first = tx.words(data, offsets)
+            words = tx.span_hashes(tx.prefix_hashes(data), starts, ends).view(np.int64)
+            counts = np.diff(first)
+            shares = np.repeat(1 / np.maximum(counts, 1), counts)
+            classes = _classes(data, offsets)
+            for lang in set(langs[rows]):
+                own = (langs[rows] == lang) & (counts >= MIN_WORDS)
+                if own.any():
+                    mine = np.repeat(own, counts)
+                    yield lang, classes[own], words[mine], shares[mine]
+
+
+def _noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights of each language's classes, its number of texts ("all"), and the words with half of COMMON_SHARE in a slice."""
+    for lang, classes, words, shares in _by_language(batches):
+        values, at = np.unique(words, return_inverse=True)
+        weight = np.bincount(at, shares)
+        often = weight >= len(classes) * COMMON_SHARE / 2
+        by_class = (classes / np.maximum(classes.sum(1, keepdims=True), 1)).sum(0)
+        kinds = ["class"] * _CLASSES + ["word"] * int(often.sum()) + ["all"]
+        yield pa.record_batch({
+            "lang": pa.array([lang] * len(kinds)), "kind": pa.array(kinds),
+            "item": pa.array(np.concatenate([np.arange(_CLASSES), values[often], [0]])), "weight": pa.array(np.concatenate([by_class, weight[often], [len(classes)]])),
+        })
+
+
 def language_references(documents: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per language: its character classes, its common words' hashes, and their counts with all others' last.
 
     All documents of at least MIN_WORDS words count, each by its shares, so that no long text
-    outweighs the others. A null language is one of its own. Counts leave a task only for words
-    that make up a thousandth of a slice's.
+    outweighs the others. A null language is one of its own. A word with COMMON_SHARE of a
+    language has at least half of that in the slices where it is frequent. So a first pass finds
+    all that may be common, 2 / COMMON_SHARE words at most, and a second one weighs them in all texts.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch["lang"].fill_null("").to_numpy(zero_copy_only=False)
-            for rows, data, offsets in tx.slices(pa.array(range(batch.num_rows)), batch["text"]):
-                starts, ends, first = tx.words(data, offsets)
-                words = tx.span_hashes(tx.prefix_hashes(data), starts, ends)
-                long_enough = np.diff(first) >= MIN_WORDS
-                classes = _classes(data, offsets)
-                shares = classes / np.maximum(classes.sum(1, keepdims=True), 1)
-                weights = np.repeat(1 / np.maximum(np.diff(first), 1), np.diff(first))
-                out = []
-                for lang in set(langs[rows]):
-                    own = (langs[rows] == lang) & long_enough
-                    if not own.any():
-                        continue
-                    out += [(lang, "class", k, float(x)) for k, x in enumerate(shares[own].sum(0))]
-                    mine = np.repeat(own, np.diff(first))
-                    values, at = np.unique(words[mine], return_inverse=True)
-                    weight = np.bincount(at, weights[mine])
-                    out += [(lang, "word", int(v), float(w)) for v, w in zip(values.view(np.int64)[weight >= own.sum() / 1000], weight[weight >= own.sum() / 1000], strict=True)]
-                    out.append((lang, "all", 0, float(own.sum())))
-                if out:
-                    yield pa.record_batch([pa.array(x) for x in zip(*out, strict=True)], names=["lang", "kind", "item", "weight"])
-
-    counted = documents.select("text", "lang").mapInArrow(count, "lang string, kind string, item long, weight double")
-    counted = counted.groupBy("lang", "kind", "item").agg(F.sum("weight").alias("weight"))
-    rank = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("weight"), "item"))
-    found: dict[str, dict[str, list]] = {}
-    for r in counted.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).orderBy("lang", "kind", "item").collect():
-        found.setdefault(r.lang, {"class": [], "word": [], "all": []})[r.kind].append((r["item"], r.weight))
+    texts = documents.select("text", "lang")
+    noted = stored(texts.mapInArrow(_noted, "lang string, kind string, item long, weight double").groupBy("lang", "kind", "item").agg(F.sum("weight").alias("weight")))
+    classes: dict[str, dict[int, float]] = {}
+    for r in noted.where("kind = 'class'").collect():
+        classes.setdefault(r.lang, {})[r["item"]] = r.weight
+    sizes = noted.where("kind = 'all'").select("lang", F.col("weight").alias("texts"))
+    number = {r.lang: r.texts for r in sizes.collect()}
+    maybe: dict[str, list[int]] = {}
+    # Sums are rounded, so the bound is a little lower.
+    for r in noted.where("kind = 'word'").join(sizes, "lang").where(F.col("weight") >= F.col("texts") * (0.499 * COMMON_SHARE)).select("lang", "item").collect():
+        maybe.setdefault(r.lang, []).append(r["item"])
+    candidates = {lang: np.sort(np.array(items, np.int64)) for lang, items in maybe.items()}
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {lang: np.zeros(len(items)) for lang, items in candidates.items()}
+        for lang, _, words, shares in _by_language(batches):
+            if lang in candidates:
+                items = candidates[lang]
+                at = np.minimum(np.searchsorted(items, words), len(items) - 1)
+                there = items[at] == words
+                totals[lang] += np.bincount(at[there], shares[there], len(items))
+        for lang, weight in totals.items():
+            yield pa.record_batch({"lang": pa.array([lang] * len(weight)), "item": pa.array(candidates[lang]), "weight": pa.array(weight)})
+
+    common: dict[str, list[tuple[float, int]]] = {}
+    for r in texts.mapInArrow(weighed, "lang string, item long, weight double").groupBy("lang", "item").agg(F.sum("weight").alias("weight")).collect():
+        if r.weight >= COMMON_SHARE * number[r.lang]:
+            common.setdefault(r.lang, []).append((-round(r.weight, 6), r["item"]))
     references = {}
-    for lang, kinds in found.items():
-        weights = [w for _, w in kinds["word"]]
-        rest = max(kinds["all"][0][1] - sum(weights), 0)
-        references[lang] = np.array([w for _, w in kinds["class"]]), np.array([w for w, _ in kinds["word"]], np.int64), np.array([*weights, rest])
+    for lang, by_class in classes.items():
+        chosen = sorted((item, -weight) for weight, item in sorted(common.get(lang, []))[:COMMON_WORDS])
+        weights = [weight for _, weight in chosen]
+        rest = max(number[lang] - sum(weights), 0)
+        references[lang] = np.array([by_class[k] for k in range(_CLASSES)]), np.array([item for item, _ in chosen], np.int64), np.array([*weights, rest])
     return references
 
 
@@ -172,7 +209,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch["lang"].fill_null("").to_numpy(zero_copy_only=False)
             ids = batch["doc_id"]
-            for rows, data, offsets in tx.slices(pa.array(range(batch.num_rows)), batch["text"]):
+            for rows, data, offsets in tx.slices(pa.array(range(batch.num_rows)), batch["text"], SLICE_BYTES):
                 counts, words, first = text_counts(data, offsets)
                 classes = _classes(data, offsets)
                 signed = words.view(np.int64)
