@@ -104,9 +104,9 @@ def _by_context(documents: DataFrame, found: DataFrame) -> DataFrame:
     """
     loose = _apart(found).where("context != ''").select(*_TEXT, "kind", "value", "start", "end", "context", "copies").checkpoint()
     wanted = loose.select("context").distinct()
-    # All words are counted within each task first; few contexts are left to compare with.
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context")).join(wanted, "context", "left_semi")
-    places = words.groupBy("context").agg(F.count("*").alias("places"))
+    # Each task counts its words before any are sent, so a common word is a row for each task only.
+    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
+    places = words.groupBy("context").agg(F.count("*").alias("places")).join(wanted, "context")
     seeds = found.where("base").join(wanted, "context", "left_semi").groupBy("context", "kind").agg(F.sum("copies").alias("seeds"), F.countDistinct("value").alias("instances"))
     contexts = seeds.where(F.col("instances") >= MIN_INSTANCES).join(places, "context").checkpoint()
     edges = loose.groupBy("kind", "context", "value").agg(F.sum("copies").alias("times"))

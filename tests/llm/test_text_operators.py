@@ -1,6 +1,8 @@
 """Each operator against a plain Python version of its result, on whole tables and on odd rows."""
 
 import hashlib
+import heapq
+import math
 import os
 import re
 import zlib
@@ -11,7 +13,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from shoplens.llm import bpe, nearest, packing, personal, quality, repeats, sharding, urls
+from shoplens.llm import bpe, nearest, packing, passages, personal, quality, repeats, sharding, urls
 from shoplens.llm.queries import VOCABULARY
 
 #: Made up for these tests, the identifiers included.
@@ -43,6 +45,25 @@ def by_id(frame):
     return found
 
 
+def plain_loads(sizes, shards):
+    """Loads after each item, largest first, went to the least loaded shard."""
+    loads = [0] * shards
+    for size in sorted(sizes, reverse=True):
+        heapq.heapreplace(loads, loads[0] + size)
+    return sorted(loads)
+
+
+def test_many_items_of_one_size_are_placed_as_one_by_one():
+    rng = np.random.default_rng(3)
+    for shards in (1, 2, 7, 24):
+        for _ in range(50):
+            sizes = {int(s): int(n) for s, n in zip(rng.integers(1, 2000, 12), rng.integers(1, 300, 12), strict=True)}
+            placed = sharding.longest_first(sizes, shards)
+            assert {s: n.total() for s, n in placed.items()} == sizes
+            loads = [sum(s * n[k] for s, n in placed.items()) for k in range(shards)]
+            assert sorted(loads) == plain_loads([s for s, n in sizes.items() for _ in range(n)], shards)
+
+
 def test_shards_are_even_and_keep_copies_together(documents):
     rows = sharding.shard_documents(documents).collect()
     texts = by_id(documents)
@@ -55,8 +76,10 @@ def test_shards_are_even_and_keep_copies_together(documents):
         homes[r["size"], r.text_crc32].add(r.shard)
     assert all(sorted(v) == list(range(len(v))) for v in slots.values())
     assert all(len(v) == 1 for v in homes.values())
-    if len(rows) > 500:
-        assert max(loads.values()) <= 1.05 * sum(loads.values()) / 24
+    groups = Counter()
+    for text in (row["text"] or "" for own in texts.values() for row in own):
+        groups[text] += len(text.encode()) + 8
+    assert sorted(loads[k] for k in range(24)) == plain_loads(groups.values(), 24)
 
 
 BASE = {
@@ -100,6 +123,17 @@ def test_personal_data_of_repeated_rows_and_ids(spark):
     assert sorted((r.doc_id or 0, r.n_email, r.spans) for r in report) == [(0, 1, "email:10:25"), (1, 1, "email:21:36"), *[(1, 2, "email:9:24,email:28:43")] * 2]
 
 
+def test_contexts_reveal_identifiers_of_other_forms(spark):
+    # All numbers and addresses are made up for this test.
+    texts = [f"dial phone: +1 (212) 555-01{i:02d} today" for i in range(8)] + [f"contact: user{i}@example.com" for i in range(8)]
+    texts += ["dial phone: 212 555 0199 today", "contact: jane [at] example [dot] org", "sold 900 100 2000 pieces", "look at example.org twice"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal.personal_data_report(rows).collect()}
+    assert [found[i] for i in range(16, 20)] == ["phone:12:24", "email:9:36", "", ""]
+    # With too few examples, a context says nothing.
+    assert not any(r.spans for r in personal.personal_data_report(rows.where("doc_id % 8 < 4 and doc_id < 16 or doc_id >= 16")).where("doc_id >= 16").collect())
+
+
 def test_masked_texts_hold_no_personal_data(documents):
     masked = personal.mask_personal_data(documents)
     assert masked.columns == documents.columns
@@ -153,6 +187,41 @@ def test_quality_counts(documents):
     assert total < 100 or kept > 0.8 * total
 
 
+def plain_class(c):
+    kinds = ["a" <= c <= "z", "A" <= c <= "Z", "0" <= c <= "9", c in ".,;:!?'\"()-", False, c in " \t\n\v\f\r", c < " " or c == "\x7f", c > "\x7f"]
+    return kinds.index(True) if any(kinds) else 4
+
+
+def plain_distance(counts, reference):
+    p, q = ({k: n / sum(x.values()) for k, n in x.items()} for x in (counts, reference))
+    half = lambda a, b: sum(n * math.log2(2 * n / (n + b.get(k, 0))) for k, n in a.items() if n)
+    return math.sqrt(max(half(p, q) + half(q, p), 0) / 2)
+
+
+@pytest.mark.parametrize("parts", [1, 40])
+def test_distances_from_languages(spark, parts):
+    documents = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").repartition(parts)
+    texts = {r.doc_id: (r.lang, r.text or "", re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in documents.collect()}
+    classes, words, number = defaultdict(Counter), defaultdict(Counter), Counter()
+    for lang, text, own in texts.values():
+        if len(own) >= 50:
+            number[lang] += 1
+            for counter, items in ((classes, [plain_class(c) for c in text]), (words, own)):
+                for item, n in Counter(items).items():
+                    counter[lang][item] += n / len(items)
+    common = {}
+    for lang, weights in words.items():
+        common[lang] = {w: n for w, n in weights.most_common(40) if n >= number[lang] / 1000}
+        common[lang][None] = number[lang] - sum(common[lang].values())
+    for r in quality.judge_documents(documents).collect():
+        lang, text, own = texts[r.doc_id]
+        if len(own) >= 50:
+            by_class = plain_distance(Counter(plain_class(c) for c in text), classes[lang])
+            by_word = plain_distance(Counter(w if w in common[lang] else None for w in own), common[lang])
+            assert (r.class_distance, r.word_distance) == pytest.approx((by_class, by_word), abs=1e-6), r.doc_id
+            assert r.kept == (not r.base_failed and by_class <= 0.3 and by_word <= 0.45)
+
+
 def plain_verdict(url):
     rest = (url or "").partition("://")[2] if "://" in (url or "") else ""
     host = re.match(r"[^/?#]*", rest)[0]
@@ -183,8 +252,9 @@ def test_learned_combinations_block_unseen_urls(spark):
     assert got[999] == "block" and got[100] == "allow"
 
 
-@pytest.mark.parametrize("table", ["sf0.01", "sf0.1"])
-def test_nearest_vectors_recall(spark, table):
+@pytest.mark.parametrize("table, shard_rows", [("sf0.01", nearest.SHARD_ROWS), ("sf0.1", nearest.SHARD_ROWS), ("sf0.1", 20)])
+def test_nearest_vectors_recall(spark, monkeypatch, table, shard_rows):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", shard_rows)  # with few rows in a shard, only visited buckets count
     embeddings = spark.read.parquet(f"{data_dir(table)}/embeddings.parquet")
     rows = [(r.vec_id, np.array(r.embedding, np.float64)) for r in embeddings.collect() if r.embedding]
     ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
@@ -248,3 +318,10 @@ def test_columns_of_any_name_and_rows_without_id(spark, step):
     assert [(f.name, f.dataType) for f in found.schema] == [(f.name, f.dataType) for f in table.schema]
     others = {tuple(r)[3:] for r in found.collect()}
     assert others and others <= {r[3:] for r in rows}
+
+
+def test_passages_of_rows_without_id(spark):
+    text = " ".join(f"word{i}" for i in range(80))
+    rows = spark.createDataFrame([(1 << 60, text), (None, text), ((1 << 60) + 1, f"other begin {text}")], "doc_id long, text string")
+    found = [tuple(r) for r in passages.shared_passages(rows).collect()]
+    assert found == [((1 << 60) + 1, 2, 82, 1 << 60, 0, 80)]
