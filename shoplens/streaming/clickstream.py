@@ -108,6 +108,17 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
+def touched_summaries(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Summaries of the given ``sessions`` from all ``events``, repeated rows counted once.
+
+    The events are shuffled once, by session, for all steps. Those without a session_id, which
+    no plain join would match, are summed up apart and always.
+    """
+    named = events.join(sessions.hint("merge"), "session_id", "left_semi")
+    unnamed = events.where("session_id is null")
+    return session_summary_from_events(named.distinct()).unionAll(session_summary_from_events(unnamed.distinct()))
+
+
 def merge_session_batch(batch: DataFrame, target: str) -> None:
     """Store a batch's events and replace the summaries of the sessions that it touches.
 
@@ -115,10 +126,9 @@ def merge_session_batch(batch: DataFrame, target: str) -> None:
     repeated rows count once, so a replayed batch changes nothing.
     """
     spark = batch.sparkSession
-    events, summaries = os.path.join(target, "events"), _session_table(spark, target)
-    batch.select(*EVENT_COLUMNS).distinct().write.mode("append").parquet(events)
-    touched = summaries.match(spark.read.parquet(events), batch.select("session_id").distinct())
-    summaries.replace(session_summary_from_events(touched.distinct()))
+    events = os.path.join(target, "events")
+    batch.select(*EVENT_COLUMNS).write.mode("append").parquet(events)
+    _session_table(spark, target).replace(touched_summaries(spark.read.parquet(events), batch.select("session_id").distinct()))
 
 
 def session_summary_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

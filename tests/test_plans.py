@@ -9,6 +9,7 @@ from shoplens.operators import product, quality
 from shoplens.plans.refresh import event_issues
 from shoplens.sources.schemas import TABLES
 from shoplens.sources.tables import Shop
+from shoplens.streaming.clickstream import touched_summaries
 
 
 def plan_of(rows) -> list[str]:
@@ -24,6 +25,15 @@ def test_customers_are_not_broadcast(spark, scratch, report):
     assert not [line for line in sent if re.search(r"FileScan parquet \[customer_id#", line)]
 
 
+def test_events_of_touched_sessions_are_shuffled_once(spark):
+    events = made_shop(spark).web_events.drop("event_id")
+    events = events.union(events.where("session_id = 'b'").selectExpr("null", *events.columns[1:]))
+    found = touched_summaries(events, spark.createDataFrame([("a",), ("e",)], "session_id string"))
+    # Events and keys meet by session; those without a session are counted apart, distinct ones first.
+    assert len([line for line in plan_of(found) if "Exchange hashpartitioning" in line]) == 4
+    assert {(r.session_id, r.events) for r in found.collect()} == {("a", 5), ("e", 4), (None, 4)}
+
+
 def test_events_that_come_once_keep_their_order(spark):
     # Made up: event 500 is delivered three times.
     ids = [*range(1000, 0, -1), 500, 500]
