@@ -30,6 +30,19 @@ def _run(writer, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def unseen_events(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """One row per event_id of ``rows``, without those that ``stored`` has on the same event_date.
+
+    The dates are compared beside the join's key, so whole rows are shuffled once, by event_id.
+    """
+    fresh = rows.dropDuplicates(["event_id"])
+    if stored is None:
+        return fresh
+    seen = stored.select(F.col("event_id").alias("_seen_id"), F.col("event_date").alias("_seen_date"))
+    same = (F.col("event_id") == F.col("_seen_id")) & (F.datediff("event_date", "_seen_date") == 0)
+    return fresh.join(seen.hint("merge"), same, "left_anti")
+
+
 def append_new_events(batch: DataFrame, target: str) -> None:
     """Append the rows of ``batch`` whose event_id is not stored yet.
 
@@ -37,13 +50,11 @@ def append_new_events(batch: DataFrame, target: str) -> None:
     event_date partition; only the partitions of the batch's days are read.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates(["event_id"]).withColumn("event_date", F.to_date("event_time"))
+    rows, stored = batch.withColumn("event_date", F.to_date("event_time")), None
     if table_exists(spark, target):
         days = [r[0] for r in rows.select("event_date").distinct().collect()]
         stored = read_partitions(spark, target, "event_date", days)
-        if stored is not None:
-            rows = rows.join(stored.select("event_id", "event_date"), ["event_id", "event_date"], "left_anti")
-    rows.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)
+    unseen_events(rows, stored).hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)
 
 
 def events_dedup_merge(spark: SparkSession, source: str, target: str, checkpoint: str,

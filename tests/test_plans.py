@@ -9,7 +9,7 @@ from shoplens.operators import product, quality
 from shoplens.plans.refresh import event_issues
 from shoplens.sources.schemas import TABLES
 from shoplens.sources.tables import Shop
-from shoplens.streaming.clickstream import touched_summaries
+from shoplens.streaming.clickstream import touched_summaries, unseen_events
 
 
 def plan_of(rows) -> list[str]:
@@ -25,6 +25,13 @@ def test_customers_are_not_broadcast(spark, scratch, report):
     assert not [line for line in sent if re.search(r"FileScan parquet \[customer_id#", line)]
 
 
+def test_new_events_are_shuffled_once(spark):
+    rows = made_shop(spark).web_events.selectExpr("*", "date(event_time) as event_date")
+    found = unseen_events(rows, rows.where("event_id < 14 and event_id != 2"))
+    assert len([line for line in plan_of(found) if "Exchange hashpartitioning" in line]) == 2
+    assert sorted(r.event_id for r in found.collect()) == [2, 14, 15, 16]
+
+
 def test_events_of_touched_sessions_are_shuffled_once(spark):
     events = made_shop(spark).web_events.drop("event_id")
     events = events.union(events.where("session_id = 'b'").selectExpr("null", *events.columns[1:]))
