@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from test_text_operators import documents
 
-from shoplens.llm import similar
+from shoplens.llm import components, similar
 from shoplens.llm.components import connected_components
+from shoplens.llm.stored import stored
 
 
 def shingles(text):
@@ -80,3 +81,22 @@ def test_documents_without_an_id(spark):
     assert groups == [(3, 6, 3), (5, 6, 3), (7, 0, 7)]
     kept = {(r.doc_id, r.text) for r in similar.one_of_each_group(rows).collect()}
     assert kept == {(3, text), (7, None), (None, text), (None, "other")}
+
+
+def test_tables_grow_with_the_texts_that_nearly_link(spark, monkeypatch):
+    """Made-up texts that all share a little less than a link takes: no step writes their pairs."""
+    rng = np.random.default_rng(7)
+    words = lambda n: [f"w{k}" for k in rng.integers(10**9, size=n)]
+    passage, counts = words(124), []
+
+    def counted(rows):
+        kept = stored(rows)
+        counts.append(kept.count())
+        return kept
+
+    for module in (similar, components):
+        monkeypatch.setattr(module, "stored", counted)
+    rows = [(i, " ".join(passage + words(21))) for i in range(400)]
+    got = similar.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 141, i) for i in range(400)]
+    assert max(counts) <= 20 * len(rows)
