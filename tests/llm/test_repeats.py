@@ -1,6 +1,7 @@
 """Removal of repeated bytes against a plain search for every string of 50 bytes."""
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -55,3 +56,13 @@ def test_short_overlaps_and_periodic_texts(spark):
     assert sorted(tuple(r) for r in repeats.repeats_report(frame).collect()) == plain_report([(i, t.encode()) for i, t in rows])
     left = {(r.doc_id, r.text) for r in repeats.without_repeats(frame).collect()}
     assert (5, base) in left and (9, "é" + base[100:149] + "XY") in left and not any(i == 6 for i, _ in left)
+
+
+def test_memory_of_a_shard():
+    rng = np.random.default_rng(9)
+    pieces = [bytes(rng.integers(97, 123, 90, np.uint8)) for _ in range(repeats.SHARD_PIECES)]
+    tracemalloc.start()
+    repeats.repeated_in_shard(pieces, np.arange(len(pieces)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 48 << 20
