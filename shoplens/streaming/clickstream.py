@@ -22,7 +22,7 @@ from shoplens.operators.funnel import device_funnel_from_parts, session_parts, s
 from shoplens.operators.views import EVENT_COLUMNS
 from shoplens.params import FUNNEL_STEPS
 from shoplens.sources.schemas import WEB_EVENTS
-from shoplens.sources.sinks import KeyedTable, overwrite_table, read_partitions, table_exists
+from shoplens.sources.sinks import KeyedTable, overwrite_table, read_partitions, small_tasks, table_exists
 from shoplens.sources.tables import arriving_files
 
 def _run(writer, checkpoint: str) -> None:
@@ -93,7 +93,8 @@ def merge_funnel_batch(batch: DataFrame, target: str) -> None:
     parts.replace(combined)
     whole = parts.read().groupBy("session_id", "device").agg(
         *[F.max(f"f_{s}").alias(f"f_{s}") for s in FUNNEL_STEPS])
-    overwrite_table(device_funnel_from_parts(whole), os.path.join(target, "result"))
+    with small_tasks(spark):
+        overwrite_table(device_funnel_from_parts(whole), os.path.join(target, "result"))
 
 
 def funnel_by_device_stream(spark: SparkSession, source: str, target: str, checkpoint: str,

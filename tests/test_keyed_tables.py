@@ -1,12 +1,14 @@
 """Merges into keyed tables: changed partitions, removed keys, replays and late events."""
 
 import datetime as dt
+import glob
 
 import pytest
 from made_shop import made_shop
 
 from shoplens.operators import kpi, views
 from shoplens.plans.merges import customer_summary_merge, monthly_kpis_incremental, orders_table, orders_upsert
+from shoplens.sources import sinks
 from shoplens.sources.schemas import SHOP_ORDERS, WEB_EVENTS
 from shoplens.sources.sinks import KeyedTable
 from shoplens.streaming.clickstream import session_summary_stream
@@ -48,3 +50,14 @@ def test_merge_again_after_it_broke_off(spark, scratch, merge, report):
     found = merge(spark, [changed], shop, scratch)
     wanted = report(shop.replace(shop_orders=orders_upsert(spark, [shop.shop_orders, changed], f"{scratch}/all")))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_merged_tables_are_read_in_small_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "TASK_BYTES", "64k")
+    spark.range(0, 320_000, 1, 32).selectExpr("id AS k", "xxhash64(id) AS v").write.parquet(f"{scratch}/in")
+    rows = spark.read.parquet(f"{scratch}/in")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table = KeyedTable(spark, f"{scratch}/table", rows.schema, ["k"])
+    table.replace(rows)
+    assert len(glob.glob(f"{scratch}/table/*.parquet")) >= 32
+    assert table.read().count() == 320_000 and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
