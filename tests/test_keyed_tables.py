@@ -61,3 +61,16 @@ def test_merged_tables_are_read_in_small_parts(spark, scratch, monkeypatch):
     table.replace(rows)
     assert len(glob.glob(f"{scratch}/table/*.parquet")) >= 32
     assert table.read().count() == 320_000 and spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
+def test_touched_months_are_found_in_small_parts(spark, scratch, monkeypatch):
+    seen, shop = [], made_shop(spark)
+    checkpoint = type(shop.shop_orders).checkpoint
+
+    def noted(rows, *args, **options):
+        seen.append(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"))
+        return checkpoint(rows, *args, **options)
+
+    monkeypatch.setattr(type(shop.shop_orders), "checkpoint", noted)
+    monthly_kpis_incremental(spark, [shop.shop_orders], shop, scratch)
+    assert seen == [sinks.TASK_BYTES]
