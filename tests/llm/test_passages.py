@@ -97,3 +97,16 @@ def test_passages_reach_to_their_ends(spark):
 def test_all_tables_run(documents):
     found = passages.shared_passages(documents).collect()
     assert all(r.source_id < r.doc_id and r.end - r.start >= passages.MIN_WORDS for r in found)
+
+
+def test_changed_passages_of_phrases_that_other_documents_have_first(spark):
+    rng = np.random.default_rng(9)
+    for times in (1, passages.FEW + 4):
+        phrases = [random_words(rng, 9) for _ in range(8)]
+        texts = [random_words(rng, 50) + phrase + random_words(rng, 50) for phrase in phrases for _ in range(times)]
+        # Between the phrases, each text has a word of its own.
+        texts += [random_words(rng, 40) + sum((phrase + random_words(rng, 1) for phrase in phrases), []) + random_words(rng, 40) for _ in range(2)]
+        last = len(texts) - 1
+        found = found_in(spark, texts)
+        assert {(r.doc_id, r.source_id) for r in found} == {(last, last - 1)}
+        assert any(r.start == 40 and r.end == 119 and r.source_start == 40 for r in found)
